@@ -66,24 +66,25 @@ def _failed(raw, parsed):
 
 # ---------------------------------------------------------------- delivery
 
-def delivery_parsed(raw: DataFrame) -> DataFrame:
-    """Typed delivery cells, before the derived columns."""
+def delivery_parsed(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed delivery cells, before the derived columns; ``extra`` raw columns pass through."""
     cols = [T.blank_to_null(c).alias(c) for c in DELIVERY_TEXT]
     cols.append(T.to_int(T.blank_to_null("quantity")).alias("quantity"))
     cols += [T.to_decimal(T.blank_to_null(c)).alias(c) for c in DELIVERY_MONEY]
     cols += [TP.parse_timestamp(T.blank_to_null(c)).alias(c) for c in DELIVERY_TIMES]
-    cols += [F.col("source_file"), F.col("row_no").cast("int").alias("row_no")]
+    cols += [F.col("source_file"), F.col("row_no").cast("int").alias("row_no"), *extra]
     return raw.select(*cols).withColumnRenamed("started_preapring_at", "started_preparing_at")
 
 
-def clean_delivery(raw: DataFrame) -> DataFrame:
+def clean_delivery(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Delivery exports to the typed delivery table: one row per input row, none removed.
 
     Adds the year, month label and day of ``created_at``, the four clock-style stage
     durations and an on-time status computed from the slot end (the exported status is
-    replaced).  A missing time gives null durations and a null status.
+    replaced).  A missing time gives null durations and a null status.  ``extra`` raw
+    columns (such as ``file_modified``) are passed through after the table's columns.
     """
-    p = delivery_parsed(raw)
+    p = delivery_parsed(raw, extra)
     lateness = TP.slot_to_delivery("delivery_slot_end", "delivered_at")
     out = p.select(
         "*",
@@ -97,7 +98,7 @@ def clean_delivery(raw: DataFrame) -> DataFrame:
     )
     out = out.withColumn("status", TP.delivery_status("td_slo_del")) \
              .withColumnRenamed("store_name", "outlet")
-    return out.select(*DELIVERY_COLUMNS)
+    return out.select(*DELIVERY_COLUMNS, *extra)
 
 
 def quarantine_delivery(raw: DataFrame) -> DataFrame:
@@ -129,28 +130,44 @@ def packing_parsed(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_packing(raw: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Kitchen timing exports to the packing table.
+def packing_candidates(raw: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Every kitchen row with its derived columns, before deduplication and completeness.
 
-    The first row per order in file order is kept (all null ids count as one id), and only
-    then are rows lacking either time dropped: an order whose first row is incomplete is
-    lost, as the stored history has always done.  Adds the day, year and month word of the
-    accepted time, the wrapped clock-style packing duration, its ten-minute bucket and the
-    outlet name ('0' for ids missing from the directory).
+    The derived columns depend on the row alone, so deriving them before the first-row rule
+    gives the same table while letting a stream keep candidates across batches.
     """
-    first = keep_first(packing_parsed(raw), ["order_id"], ["source_file", "row_no"])
-    complete = first.where(F.col("accepted_time").isNotNull() & F.col("mark_ready_time").isNotNull())
+    p = packing_parsed(raw)
     wrapped = TP.wrapped_gap("accepted_time", "mark_ready_time")
-    shaped = complete.select(
+    shaped = p.select(
         "order_id", "restaurant_id", "accepted_time", "mark_ready_time",
         F.dayofmonth("accepted_time").alias("day"),
         F.year("accepted_time").alias("year"),
-        F.split_part(F.col("_accepted_text"), F.lit(" "), F.lit(2)).alias("month"),
+        F.when(F.col("accepted_time").isNotNull(),
+               F.split_part(F.col("_accepted_text"), F.lit(" "), F.lit(2))).alias("month"),
         TP.clock_hours(wrapped).alias("time_diff"),
         TP.duration_bucket(wrapped).alias("time_range"),
+        "source_file", "row_no",
     )
-    named = outlet_lookup(shaped, "restaurant_id", outlets)
-    return named.select(*PACKING_COLUMNS)
+    return outlet_lookup(shaped, "restaurant_id", outlets)
+
+
+def complete_packing(candidates: DataFrame) -> DataFrame:
+    """Kept candidates that have both times, in the packing table's columns."""
+    return candidates.where(F.col("accepted_time").isNotNull()
+                            & F.col("mark_ready_time").isNotNull()).select(*PACKING_COLUMNS)
+
+
+def clean_packing(raw: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Kitchen timing exports to the packing table.
+
+    The first row per order in file order is kept (all null ids count as one id), and only
+    then are rows lacking either time dropped: an order whose first row is incomplete is
+    lost, as the stored history has always done.  Adds the day, year and month word of the
+    accepted time, the wrapped clock-style packing duration, its ten-minute bucket and the
+    outlet name ('0' for ids missing from the directory).
+    """
+    first = keep_first(packing_candidates(raw, outlets), ["order_id"], ["source_file", "row_no"])
+    return complete_packing(first)
 
 
 def quarantine_packing(raw: DataFrame) -> DataFrame:
@@ -326,7 +343,8 @@ _DELIVERY_GAPS = {
     "rpick_dip": "date_diff('second', dispatched_at, ready_for_pickup_at)",
 }
 
-CLEAN_DELIVERY_SQL = f"""
+def _clean_delivery_sql(extra: str = "") -> str:
+    return f"""
 SELECT order_id, quantity, customer_name, customer_mobile, outlet, subtotal, total, discount,
        distance_m, delivery_charge, packing_charge, coupon, payment_mode, service_mode,
        CASE WHEN td_slo_del >= 0.01 THEN 'Delay' WHEN td_slo_del <= 0 THEN 'Deliver on time' END
@@ -336,7 +354,7 @@ SELECT order_id, quantity, customer_name, customer_mobile, outlet, subtotal, tot
        ready_for_pickup_at, dispatched_at, delivered_at, delivery_agent,
        CAST(year(created_at) AS INTEGER) AS year, strftime(created_at, '%b') AS month,
        CAST(day(created_at) AS INTEGER) AS day,
-       td_slo_del, td_dip_del, td_dip_slo, td_rpick_dip, source_file, row_no
+       td_slo_del, td_dip_del, td_dip_slo, td_rpick_dip, source_file, row_no{extra}
 FROM (
   SELECT p.*,
     {_sql_signed(_DELIVERY_GAPS['slo_del'])} AS td_slo_del,
@@ -351,12 +369,16 @@ FROM (
       TRY_CAST(NULLIF(quantity, '') AS INTEGER) AS quantity,
       {', '.join(f"TRY_CAST(NULLIF({c}, '') AS DECIMAL(18,4)) AS {c}" for c in DELIVERY_MONEY)},
       {', '.join(_sql_iso_ts(f"NULLIF({c}, '')") + " AS " + ('started_preparing_at' if c == 'started_preapring_at' else c) for c in DELIVERY_TIMES)},
-      source_file, CAST(row_no AS INTEGER) AS row_no
+      source_file, CAST(row_no AS INTEGER) AS row_no{extra}
     FROM delivery_export
   ) p
 ) q
 """
 
+
+CLEAN_DELIVERY_SQL = _clean_delivery_sql()
+DELIVERY_WITH_EXPORT_TIME_SQL = _clean_delivery_sql(", file_modified")
+
 _BUCKET_LIST = "[" + ", ".join(f"'{x}'" for x in TP.DURATION_BUCKET_LABELS) + "]"
 
 PACKING_PARSED_SQL = f"""
