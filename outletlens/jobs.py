@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outletlens.plans import data_quality as Q
+from outletlens.plans import delay_model as DM
+from outletlens.plans import forecast as FC
 from outletlens.plans import delivery_metrics as D
 from outletlens.plans import kitchen_metrics as K
 from outletlens.plans import loads as L
@@ -379,3 +381,16 @@ EXPORT_FILE_INVENTORY_SQL = Q.EXPORT_FILE_INVENTORY_SQL
 OUTLET_FRESHNESS_MATRIX_SQL = Q.OUTLET_FRESHNESS_MATRIX_SQL
 MISSING_OUTLET_DAYS_SQL = Q.MISSING_OUTLET_DAYS_SQL
 OUTLET_DAILY_KPIS_SQL = SC.OUTLET_DAILY_KPIS_SQL
+
+
+# ---------------------------------------------------------------- models
+
+def material_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next week's daily usage per outlet and material from the last four weeks of history."""
+    f = Feeds(spark, folder)
+    return FC.material_demand_forecast(f.consumption, f.orders)
+
+
+def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-delivery probabilities from a model trained on the earlier 80% of deliveries."""
+    return DM.delivery_delay_model(Feeds(spark, folder).delivery)

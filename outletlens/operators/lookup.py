@@ -1,8 +1,10 @@
 """Joins against small dimensions and skew-safe left joins.
 
-A dimension is broadcast only after a bounded count proves it small: ``limit(n + 1).count()``
-reads at most ``n + 1`` rows.  Beyond the bound the join falls back to a shuffle join, which
-adaptive execution may still turn into a broadcast once it has measured the real size.
+A stored dimension (the outlet directory, the material categories) is broadcast only after
+a bounded count proves it small: ``limit(n + 1).count()`` reads at most ``n + 1`` rows.
+Beyond the bound the join falls back to a shuffle join.  Tables derived inside a plan (daily
+maxima, per-file banners) are joined plainly: adaptive query execution measures them once
+they are materialised and broadcasts them only when that measured size is small.
 """
 
 from __future__ import annotations
@@ -68,11 +70,13 @@ def left_join_split_nulls(left: DataFrame, right: DataFrame, left_key: str, righ
 def semi_join_latest(df: DataFrame, col: str | Column, partition: Sequence[str] = ()) -> DataFrame:
     """Rows whose ``col`` equals the greatest non-null value of ``col`` (per ``partition``).
 
-    The per-partition maxima are computed with a partial aggregation and are one row per
-    partition value, so they are joined back through a size-checked broadcast.
+    The per-partition maxima come from a partial-then-final aggregation, one row per
+    partition value.  They are joined back with a plain semi join: adaptive execution
+    measures the materialised maxima and broadcasts them when they are small, and otherwise
+    keeps a shuffle join whose skewed partitions it splits, so a very large partition value
+    is never gathered into one task.
     """
     c = F.col(col) if isinstance(col, str) else col
     tagged = df.withColumn("_latest_value", c)
     maxima = tagged.groupBy(*partition).agg(F.max("_latest_value").alias("_latest_value"))
-    maxima = broadcast_if_small(maxima)
     return tagged.join(maxima, [*partition, "_latest_value"], "left_semi").drop("_latest_value")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from outletlens.functions import text as T
 from outletlens.functions import timeparts as TP
 from outletlens.operators.dedup import keep_first
-from outletlens.operators.lookup import broadcast_if_small, outlet_lookup
+from outletlens.operators.lookup import outlet_lookup
 
 MONEY = T.MONEY
 FIRST_DATA_SHEET_ROW = 6
@@ -181,14 +181,14 @@ def quarantine_packing(raw: DataFrame) -> DataFrame:
 def attach_banner_outlet(raw: DataFrame, banner_col: str) -> DataFrame:
     """Data rows of each workbook with the outlet its banner names.
 
-    The banner is the ``banner_col`` cell of sheet row 2.  Banners are one row per workbook;
-    they are joined back on the file path through a size-checked broadcast, or else through
-    a shuffle join whose skewed partitions adaptive execution splits.
+    The banner is the ``banner_col`` cell of sheet row 2.  Banners are one row per workbook
+    and are joined back on the file path; adaptive execution broadcasts them when the
+    measured banner table is small and otherwise splits the skewed partitions of a shuffle
+    join, so one very large workbook does not land in a single task.
     """
     banners = (raw.where(F.col("sheet_row") == BANNER_SHEET_ROW)
                   .groupBy(F.col("source_file").alias("_banner_file"))
                   .agg(F.min(banner_col).alias("_banner")))
-    banners = broadcast_if_small(banners)
     data = raw.where(F.col("sheet_row") >= FIRST_DATA_SHEET_ROW)
     joined = data.join(banners, data["source_file"] == banners["_banner_file"], "left")
     return joined.withColumn("outlet", T.banner_outlet(F.col("_banner"))) \
