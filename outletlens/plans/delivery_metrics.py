@@ -252,15 +252,7 @@ SELECT source_file, row_no, order_id,
 FROM delivery
 """
 
-# Exported delivery columns, in export order, without the file name, position and time.
-RAW_DELIVERY_CONTENT = [
-    "order_id", "quantity", "customer_name", "customer_mobile", "store_name", "subtotal",
-    "total", "discount", "distance_m", "delivery_charge", "packing_charge", "coupon",
-    "payment_mode", "service_mode", "status", "platform", "delivery_slot_start",
-    "delivery_slot_end", "cancel_reason", "created_at", "accepted_at", "cancelled_at",
-    "started_preapring_at", "expected_prepared_at", "prepared_at", "ready_for_pickup_at",
-    "dispatched_at", "delivered_at", "delivery_agent",
-]
+RAW_DELIVERY_CONTENT = L.RAW_DELIVERY_COLUMNS
 
 DUPLICATE_DELIVERY_ROWS_SQL = f"""
 SELECT order_id, count(*) AS rows,

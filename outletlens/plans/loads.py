@@ -24,6 +24,30 @@ MONEY = T.MONEY
 FIRST_DATA_SHEET_ROW = 6
 BANNER_SHEET_ROW = 2
 
+# Columns of each raw export, in export order.
+RAW_DELIVERY_COLUMNS = [
+    "order_id", "quantity", "customer_name", "customer_mobile", "store_name", "subtotal",
+    "total", "discount", "distance_m", "delivery_charge", "packing_charge", "coupon",
+    "payment_mode", "service_mode", "status", "platform", "delivery_slot_start",
+    "delivery_slot_end", "cancel_reason", "created_at", "accepted_at", "cancelled_at",
+    "started_preapring_at", "expected_prepared_at", "prepared_at", "ready_for_pickup_at",
+    "dispatched_at", "delivered_at", "delivery_agent",
+]
+RAW_PACKING_COLUMNS = ["order_id", "restaurant_id", "accepted_time", "mark_ready_time"]
+RAW_ORDER_COLUMNS = [
+    "order_no", "client_order_id", "order_type", "sub_order_type", "customer_name",
+    "customer_phone", "gstin", "customer_address", "delivery_boy", "delivery_boy_number",
+    "items", "my_amount", "total_discount", "delivery_charge", "container_charge", "total_tax",
+    "round_off", "grand_total", "payment_type", "payment_description", "status", "created",
+    "sequence_name",
+]
+RAW_CONSUMPTION_COLUMNS = [
+    "order_no", "order_type", "payment_type", "order_date", "item_name", "item_qty",
+    "total_selling_price", "raw_material", "rm_qty", "unit", "total_avg", "purchase_price",
+    "unnamed_11", "unnamed_12",
+]
+RAW_STOCK_COLUMNS = ["raw_material", "existing_stock", "unit", "current_stock", "comments"]
+
 # Delivery export columns, by header name, in stored order.
 DELIVERY_TEXT = ["order_id", "customer_name", "customer_mobile", "store_name", "coupon",
                  "payment_mode", "service_mode", "platform", "cancel_reason", "delivery_agent"]
@@ -122,7 +146,7 @@ def packing_parsed(raw: DataFrame) -> DataFrame:
     """Packing rows with both times parsed ('d MMM yyyy HH:mm:ss'), before deduplication."""
     return raw.select(
         T.blank_to_null("order_id").alias("order_id"),
-        F.col("restaurant_id").cast("int").alias("restaurant_id"),
+        F.col("restaurant_id").try_cast("int").alias("restaurant_id"),
         F.col("accepted_time").alias("_accepted_text"),
         TP.parse_timestamp(F.col("accepted_time"), TP.DAY_MONTH_NAME_TIMESTAMP).alias("accepted_time"),
         TP.parse_timestamp(F.col("mark_ready_time"), TP.DAY_MONTH_NAME_TIMESTAMP).alias("mark_ready_time"),
