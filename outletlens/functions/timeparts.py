@@ -30,12 +30,8 @@ ISO_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 DAY_MONTH_NAME_TIMESTAMP = "d MMM yyyy HH:mm:ss"
 ISO_DATE = "yyyy-MM-dd"
 
-_PATTERNS = {
-    # pattern -> (regex, group of year, month, day, hour, minute, second, month is a name)
-    ISO_TIMESTAMP: (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6), False),
-    DAY_MONTH_NAME_TIMESTAMP: (r"^(\d{1,2}) ([A-Za-z]{3}) (\d{4}) (\d{2}):(\d{2}):(\d{2})$",
-                               (3, 2, 1, 4, 5, 6), True),
-}
+_ISO_TIMESTAMP_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_DAY_MONTH_NAME_REGEX = r"^\d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}:\d{2}$"
 
 
 def _as_col(c) -> Column:
@@ -53,15 +49,25 @@ def parse_timestamp(text, pattern: str = ISO_TIMESTAMP) -> Column:
     """Parse text with one declared layout into ``TIMESTAMP_NTZ``; anything else gives null.
 
     Supported layouts are ``yyyy-MM-dd HH:mm:ss`` and ``d MMM yyyy HH:mm:ss`` (English month,
-    any case).  Impossible dates such as 30 February are null as well.
+    any case).  Impossible dates such as 30 February are null as well.  One anchored regular
+    expression checks the layout; the fields are then cut out by position or separator,
+    which costs far less than a regular-expression group per field.
     """
-    regex, groups, named_month = _PATTERNS[pattern]
     text = _as_col(text)
-    part = [F.regexp_extract(text, regex, g) for g in groups]
-    month = month_number(part[1]) if named_month else part[1].try_cast("int")
-    ts = F.try_make_timestamp_ntz(part[0].try_cast("int"), month, part[2].try_cast("int"),
-                                  part[3].try_cast("int"), part[4].try_cast("int"),
-                                  part[5].try_cast("int"))
+    if pattern == ISO_TIMESTAMP:
+        regex = _ISO_TIMESTAMP_REGEX
+        fields = [F.substring(text, pos, n) for pos, n in
+                  ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+        year, month, day, hour, minute, second = [f.try_cast("int") for f in fields]
+    elif pattern == DAY_MONTH_NAME_TIMESTAMP:
+        regex = _DAY_MONTH_NAME_REGEX
+        part = [F.split_part(text, F.lit(" "), F.lit(i)) for i in (1, 2, 3, 4)]
+        clock = [F.split_part(part[3], F.lit(":"), F.lit(i)).try_cast("int") for i in (1, 2, 3)]
+        day, month, year = part[0].try_cast("int"), month_number(part[1]), part[2].try_cast("int")
+        hour, minute, second = clock
+    else:
+        raise ValueError(f"unsupported timestamp layout: {pattern}")
+    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     return F.when(text.rlike(regex), ts)
 
 

@@ -27,11 +27,11 @@ class Feeds:
 
     @cached_property
     def outlets(self) -> DataFrame:
-        return self.raw(TB.OUTLET_DIRECTORY)
+        return TB.read_table(self.spark, self.folder, TB.OUTLET_DIRECTORY, min_partitions=1)
 
     @cached_property
     def categories(self) -> DataFrame:
-        return self.raw(TB.MATERIAL_CATEGORY)
+        return TB.read_table(self.spark, self.folder, TB.MATERIAL_CATEGORY, min_partitions=1)
 
     @cached_property
     def delivery(self) -> DataFrame:

@@ -23,6 +23,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str,
+               min_partitions: int | None = None) -> DataFrame:
+    """Read one stored table; column pruning and filters reach the Parquet scan.
+
+    A table stored as fewer file splits than the cluster has cores (a small table written
+    as one file) is spread round-robin over ``min_partitions`` tasks (default: the
+    cluster's default parallelism), so that the per-row cleaning work runs in parallel.  A
+    large table already has many splits and is read as it is, with no extra shuffle.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df

@@ -23,12 +23,12 @@ from outletlens.streaming import storage as ST
 
 
 def _feed_stream(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    schema = TB.read_table(spark, folder, feed).schema
+    schema = TB.read_table(spark, folder, feed, min_partitions=1).schema
     return I.file_stream(spark, folder, schema, "parquet", file_glob=f"{feed}.parquet")
 
 
 def _outlets(spark: SparkSession, folder: str) -> DataFrame:
-    return TB.read_table(spark, folder, TB.OUTLET_DIRECTORY)
+    return TB.read_table(spark, folder, TB.OUTLET_DIRECTORY, min_partitions=1)
 
 
 def _summary_writer(run: str, date_col: str):
