@@ -50,21 +50,21 @@ def join_category(df: DataFrame, categories: DataFrame, material_col: str = "raw
     return df.join(cats, df[material_col] == cats["_cname"], how).drop("_cname")
 
 
-def left_join_split_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                          right_cols: Sequence[str]) -> DataFrame:
-    """Left equi-join that routes null keys around the shuffle.
-
-    A null key never matches, yet a hash shuffle would still send every such row to a single
-    reducer; when nulls are common (walk-in orders have no platform id) that reducer holds
-    most of the data.  Null-key rows therefore skip the join and get null right-hand columns.
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
+                              right_key: str, right_cols: Sequence[str]) -> DataFrame:
+    """Left equi-join on a string key whose null keys are spread over all reducers.
+
+    A null key never matches, yet a hash shuffle would send every such row to the same
+    reducer; when nulls are common (walk-in orders have no platform id) that reducer would
+    hold most of the data.  Null keys are therefore replaced, for the join only, by distinct
+    values that no real key can equal (they start with a NUL character), which spreads them
+    evenly and still matches nothing.  The plan keeps a single join and a single scan.
     """
-    right_sel = right.select(F.col(right_key).alias("_rkey"), *right_cols)
-    matched = left.where(F.col(left_key).isNotNull()) \
-                  .join(right_sel, F.col(left_key) == F.col("_rkey"), "left").drop("_rkey")
-    types = dict(right_sel.dtypes)
-    unmatched = left.where(F.col(left_key).isNull()).select(
-        "*", *[F.lit(None).cast(types[c]).alias(c) for c in right_cols])
-    return matched.unionByName(unmatched)
+    spread = F.coalesce(F.col(left_key),
+                        F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string")))
+    keyed = left.withColumn("_join_key", spread)
+    right_sel = right.select(F.col(right_key).alias("_join_key"), *right_cols)
+    return keyed.join(right_sel, "_join_key", "left").drop("_join_key")
 
 
 def semi_join_latest(df: DataFrame, col: str | Column, partition: Sequence[str] = ()) -> DataFrame:

@@ -210,9 +210,12 @@ def attach_banner_outlet(raw: DataFrame, banner_col: str) -> DataFrame:
     measured banner table is small and otherwise splits the skewed partitions of a shuffle
     join, so one very large workbook does not land in a single task.
     """
+    # Copies of a banner row are identical, so the distinct pairs hold one banner per
+    # workbook; a keys-only aggregation stays a hash aggregate.
     banners = (raw.where(F.col("sheet_row") == BANNER_SHEET_ROW)
-                  .groupBy(F.col("source_file").alias("_banner_file"))
-                  .agg(F.min(banner_col).alias("_banner")))
+                  .select(F.col("source_file").alias("_banner_file"),
+                          F.col(banner_col).alias("_banner"))
+                  .distinct())
     data = raw.where(F.col("sheet_row") >= FIRST_DATA_SHEET_ROW)
     joined = data.join(banners, data["source_file"] == banners["_banner_file"], "left")
     return joined.withColumn("outlet", T.banner_outlet(F.col("_banner"))) \

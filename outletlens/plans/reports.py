@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from outletlens.functions import timeparts as TP
 from outletlens.plans import loads as L
-from outletlens.operators.lookup import join_category, left_join_split_nulls
+from outletlens.operators.lookup import join_category, left_join_spreading_nulls
 from outletlens.operators.summary import load_summary, number_distinct
 
 # Accounting import template of the composite-item export: column name and fixed value,
@@ -56,7 +56,7 @@ def _composite_usage(orders: DataFrame, consumption: DataFrame, delivery: DataFr
                            "raw_material", "rm_qty")
     joined = o.join(c, "order_no", "inner")
     d = delivery.select("order_id", "payment_mode")
-    joined = left_join_split_nulls(joined, d, "client_order_id", "order_id", ["payment_mode"])
+    joined = left_join_spreading_nulls(joined, d, "client_order_id", "order_id", ["payment_mode"])
     return (joined.groupBy("_usage_outlet", "payment_mode", "order_date", "raw_material", "channel")
                   .agg(F.sum("rm_qty").alias("mapped_quantity")))
 
@@ -141,13 +141,14 @@ def _latest_with_outlets(df: DataFrame, value_col: str, value_name: str,
                          outlet: Column) -> DataFrame:
     """The greatest non-null ``value_col`` and the outlets with rows at it, numbered by name.
 
-    The maximum is a scalar subquery: Spark computes it once and filters with it, so the
-    two dependent questions are one plan and no value travels through Python.
+    Rows are first reduced to distinct (value, outlet) pairs, a table of at most days x
+    outlets.  The maximum over those pairs is a scalar subquery whose shuffle is the same as
+    the main query's, so Spark reads the feed once and no value travels through Python.
     """
-    present = df.where(F.col(value_col).isNotNull()).select(value_col, outlet.alias("outlet"))
-    latest = present.select(F.max(value_col)).scalar()
-    on_latest = present.where(F.col(value_col) == latest)
-    numbered = number_distinct(on_latest, "outlet")
+    pairs = (df.where(F.col(value_col).isNotNull())
+               .select(F.col(value_col).alias("_v"), outlet.alias("outlet")).distinct())
+    latest = pairs.select(F.max("_v")).scalar()
+    numbered = number_distinct(pairs.where(F.col("_v") == latest), "outlet")
     return numbered.select(latest.alias(value_name), "position", "outlet")
 
 
