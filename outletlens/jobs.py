@@ -357,6 +357,10 @@ def export_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return Q.export_file_inventory(_raw_feeds(Feeds(spark, folder)))
 
 
+def parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.parse_failures(_raw_feeds(Feeds(spark, folder)))
+
+
 def outlet_freshness_matrix(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
     return Q.outlet_freshness_matrix(f.orders, f.consumption, f.delivery, f.packing, f.stock)
@@ -379,6 +383,7 @@ CONSUMPTION_ROWS_DROPPED_SQL = Q.CONSUMPTION_ROWS_DROPPED_SQL
 LATE_ARRIVING_ROWS_SQL = Q.LATE_ARRIVING_ROWS_SQL
 EXPORT_FILE_INVENTORY_SQL = Q.EXPORT_FILE_INVENTORY_SQL
 OUTLET_FRESHNESS_MATRIX_SQL = Q.OUTLET_FRESHNESS_MATRIX_SQL
+PARSE_FAILURES_SQL = Q.PARSE_FAILURES_SQL
 MISSING_OUTLET_DAYS_SQL = Q.MISSING_OUTLET_DAYS_SQL
 OUTLET_DAILY_KPIS_SQL = SC.OUTLET_DAILY_KPIS_SQL
 
