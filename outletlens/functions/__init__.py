@@ -9,7 +9,8 @@ from outletlens.functions.timeparts import (
     DURATION_BUCKET_LABELS, clock_hours, delivery_status, dispatch_to_delivery,
     dispatch_to_ready, duration_bucket, gap_seconds, iso_weekday, month_label, month_start,
     normalize_month, packing_duration, parse_date, parse_timestamp, signed_clock_hours,
-    slot_to_delivery, slot_to_dispatch, truncate_to_minute, wrapped_gap,
+    slot_to_delivery, slot_to_dispatch, truncate_to_minute, wrapped_gap, format_timestamp,
+    snapshot_minute, date_from_parts,
 )
 
 __all__ = [
@@ -19,5 +20,6 @@ __all__ = [
     "dispatch_to_delivery", "dispatch_to_ready", "duration_bucket", "gap_seconds",
     "iso_weekday", "month_label", "month_start", "normalize_month", "packing_duration",
     "parse_date", "parse_timestamp", "signed_clock_hours", "slot_to_delivery",
-    "slot_to_dispatch", "truncate_to_minute", "wrapped_gap",
+    "slot_to_dispatch", "truncate_to_minute", "wrapped_gap", "format_timestamp",
+    "snapshot_minute", "date_from_parts",
 ]

@@ -183,3 +183,26 @@ def iso_weekday(ts) -> Column:
 def month_start(ts) -> Column:
     """First day of the month of a timestamp or date, as a date."""
     return F.trunc(F.to_date(_as_col(ts)), "month")
+
+
+def format_timestamp(ts, pattern: str) -> Column:
+    """Render a timestamp or date as text, e.g. ``MM/dd/yyyy HH:mm`` or ``ddMMyy``."""
+    return F.date_format(_as_col(ts), pattern)
+
+
+def snapshot_minute(as_of) -> Column:
+    """One load time for a whole batch: the caller's ``as_of`` cut to the minute.
+
+    ``as_of`` is a ``datetime`` (wall-clock time) or a column; pass the same value when a
+    batch is replayed so that the replay stamps the same minute.
+    """
+    c = as_of if isinstance(as_of, Column) else F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    return truncate_to_minute(c)
+
+
+def date_from_parts(year, month, day) -> Column:
+    """A date from its parts; an impossible combination gives null."""
+    def lit_or_col(v):
+        return F.lit(v) if isinstance(v, int) else _as_col(v)
+    text = F.format_string("%04d-%02d-%02d", lit_or_col(year), lit_or_col(month), lit_or_col(day))
+    return F.try_to_date(text, ISO_DATE)

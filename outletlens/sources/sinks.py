@@ -56,3 +56,8 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
                 partitions: int = 1) -> None:
     """Append to a database table through JDBC, ``partitions`` transactions at a time."""
     df.coalesce(partitions).write.mode("append").jdbc(url, table, properties=properties or {})
+
+
+def report_file_name(prefix: str, start, end) -> str:
+    """Name of a range report file that carries its two dates, e.g. ``usage_2022-08-01_2022-08-15``."""
+    return f"{prefix}_{start.isoformat()}_{end.isoformat()}"

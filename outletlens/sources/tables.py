@@ -37,3 +37,18 @@ def read_table(spark: SparkSession, folder: str, name: str,
     if df.rdd.getNumPartitions() < want:
         df = df.repartition(want)
     return df
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower: int | None = None,
+                    upper: int | None = None, partitions: int = 1) -> DataFrame:
+    """Read a database table through JDBC; filters and projections are pushed to the database.
+
+    With ``partition_column`` and its bounds the read is split into ``partitions`` parallel
+    range queries.
+    """
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                           upperBound=upper, numPartitions=partitions,
+                           properties=properties or {})

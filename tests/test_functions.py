@@ -148,3 +148,13 @@ def test_month_label_and_weekday(spark):
     df = spark.createDataFrame([(dt.date(2022, 8, 7),), (None,)], "d date")
     got = df.select(TP.month_label("d"), TP.iso_weekday("d")).collect()
     assert tuple(got[0]) == ("Aug", 7) and tuple(got[1]) == (None, None)
+
+
+def test_export_formats_and_parts(spark):
+    df = spark.createDataFrame([("2022-08-05 09:07:59",)], "s string")
+    ts = TP.parse_timestamp(F.col("s"))
+    r = df.select(TP.format_timestamp(ts, "MM/dd/yyyy HH:mm"), TP.format_timestamp(ts, "ddMMyy"),
+                  TP.snapshot_minute(dt.datetime(2022, 8, 5, 22, 8, 31)),
+                  TP.date_from_parts(2022, 8, 5), TP.date_from_parts(2022, 2, 30)).first()
+    assert tuple(r) == ("08/05/2022 09:07", "050822", dt.datetime(2022, 8, 5, 22, 8),
+                        dt.date(2022, 8, 5), None)
