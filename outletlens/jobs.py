@@ -193,6 +193,11 @@ def approx_ride_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return K.approx_ride_time_quantiles(Feeds(spark, folder).delivery)
 
 
+def delivery_platform_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return D.delivery_platform_weekly(Feeds(spark, folder).delivery)
+
+
+DELIVERY_PLATFORM_WEEKLY_SQL = D.DELIVERY_PLATFORM_WEEKLY_SQL
 DELIVERY_PUNCTUALITY_DAILY_SQL = D.DELIVERY_PUNCTUALITY_DAILY_SQL
 DELIVERY_STAGE_TIMES_SQL = D.DELIVERY_STAGE_TIMES_SQL
 DELIVERY_AGENT_DAILY_SQL = D.DELIVERY_AGENT_DAILY_SQL
@@ -399,3 +404,10 @@ def material_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     """Late-delivery probabilities from a model trained on the earlier 80% of deliveries."""
     return DM.delivery_delay_model(Feeds(spark, folder).delivery)
+
+
+def stock_days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each outlet's latest stock lasts at next week's forecast usage."""
+    f = Feeds(spark, folder)
+    return ST.stock_days_of_cover(ST.stock_latest_by_outlet(f.stock),
+                                  FC.material_demand_forecast(f.consumption, f.orders))

@@ -159,6 +159,33 @@ def duplicate_delivery_rows(raw_delivery: DataFrame) -> DataFrame:
     return out.where(F.col("rows") > 1)
 
 
+def week_start(ts) -> F.Column:
+    """Monday of the week of a timestamp, as a date (no time-zone arithmetic)."""
+    d = F.to_date(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_sub(d, F.weekday(d))
+
+
+def delivery_platform_weekly(delivery: DataFrame) -> DataFrame:
+    """On-time share and mean true lateness per delivery platform and week of creation.
+
+    ``on_time_share`` is on-time deliveries over deliveries with a known status (null when
+    none); ``avg_lateness_s`` is the mean of delivered minus slot end in seconds, early
+    deliveries negative, over rows with both times.
+    """
+    rows = delivery.where(F.col("created_at").isNotNull()).select(
+        "platform", week_start("created_at").alias("week_start"), "status",
+        TP.gap_seconds("delivery_slot_end", "delivered_at").alias("lateness_s"))
+    out = rows.groupBy("platform", "week_start").agg(
+        F.count(F.lit(1)).cast("bigint").alias("deliveries"),
+        _count_if(F.col("status") == LATE).alias("late"),
+        _count_if(F.col("status") == ON_TIME).alias("on_time"),
+        F.avg("lateness_s").alias("avg_lateness_s"))
+    known = F.col("late") + F.col("on_time")
+    return out.select("platform", "week_start", "deliveries", "late", "on_time",
+                      F.when(known > 0, F.col("on_time") / known).alias("on_time_share"),
+                      "avg_lateness_s")
+
+
 def ride_seconds_in_range(delivery: DataFrame) -> DataFrame:
     """Rows with a dispatch-to-delivery time of at least 0 and under one day, as ``ride_s``."""
     ride = TP.gap_seconds("dispatched_at", "delivered_at")
@@ -260,3 +287,18 @@ SELECT order_id, count(*) AS rows,
        count(DISTINCT source_file) AS files
 FROM delivery_export GROUP BY order_id HAVING count(*) > 1
 """
+
+DELIVERY_PLATFORM_WEEKLY_SQL = _D + """
+, w AS (SELECT platform, CAST(CAST(created_at AS DATE) - CAST(isodow(created_at) - 1 AS INTEGER) AS DATE) AS week_start, status,
+               date_diff('second', delivery_slot_end, delivered_at) AS lateness
+        FROM delivery WHERE created_at IS NOT NULL),
+g AS (SELECT platform, week_start, count(*) AS deliveries,
+             count(*) FILTER (WHERE status = 'Delay') AS late,
+             count(*) FILTER (WHERE status = 'Deliver on time') AS on_time,
+             avg(lateness) AS avg_lateness_s
+      FROM w GROUP BY 1, 2)
+SELECT platform, week_start, deliveries, late, on_time,
+       CASE WHEN late + on_time > 0 THEN on_time / (late + on_time) END AS on_time_share,
+       avg_lateness_s
+FROM g
+"""

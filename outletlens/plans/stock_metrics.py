@@ -52,6 +52,27 @@ def stock_vs_consumption_daily(stock: DataFrame, consumption: DataFrame,
                        F.col("consumed").cast("decimal(28,4)").alias("consumed"))
 
 
+def stock_days_of_cover(latest_stock: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Days each outlet's latest stock of a material lasts at the forecast daily usage.
+
+    ``latest_stock`` is ``stock_latest_by_outlet``; ``forecast`` is the demand forecast.
+    Daily usage is the forecast total over the forecast days (units as reported);
+    materials without a forecast, or with none expected, have a null cover.  Sorted by
+    cover, the most urgent first.
+    """
+    usage = (forecast.select(F.trim("outlet").alias("outlet"), "raw_material",
+                             "forecast_date", "forecast_rm_qty")
+             .groupBy("outlet", "raw_material")
+             .agg((F.sum("forecast_rm_qty") / F.count_distinct("forecast_date"))
+                  .alias("daily_usage")))
+    joined = latest_stock.join(usage, ["outlet", "raw_material"], "left")
+    cover = F.when(F.col("daily_usage") > 0,
+                   F.col("existing_stock").cast("double") / F.col("daily_usage"))
+    return joined.select("outlet", "raw_material", "snapshot_time", "existing_stock",
+                         "daily_usage", cover.alias("days_of_cover")) \
+                 .orderBy(F.col("days_of_cover").asc_nulls_last(), "outlet", "raw_material")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _S = _with(stock=L.CLEAN_STOCK_SQL)

@@ -105,3 +105,20 @@ def test_delivery_freshness_uses_numeric_days(spark):
     got = [tuple(r) for r in R.delivery_freshness(df, "agu", 2023).collect()]
     assert got == [(3, 1, "D")]
     assert R.delivery_freshness(df, "march").count() == 0
+
+
+def test_days_of_cover(spark):
+    from outletlens.plans import stock_metrics as ST
+    latest = spark.createDataFrame(
+        [("Powai", "Onion", dt.datetime(2022, 8, 5, 22, 0), 12.0),
+         ("Powai", "Salt", dt.datetime(2022, 8, 5, 22, 0), 3.0),
+         ("Vashi", "Onion", dt.datetime(2022, 8, 4, 22, 0), 1.0)],
+        "outlet string, raw_material string, snapshot_time timestamp_ntz, existing_stock double") \
+        .withColumn("existing_stock", F.col("existing_stock").cast("decimal(28,4)"))
+    forecast = spark.createDataFrame(
+        [("Powai", "Onion", DAY + dt.timedelta(days=k), 2.0 + k) for k in range(1, 3)]
+        + [("Vashi", "Onion", DAY + dt.timedelta(days=1), 0.0)],
+        "outlet string, raw_material string, forecast_date date, forecast_rm_qty double")
+    got = [(r["outlet"], r["raw_material"], r["days_of_cover"])
+           for r in ST.stock_days_of_cover(latest, forecast).collect()]
+    assert got == [("Powai", "Onion", 12.0 / 3.5), ("Powai", "Salt", None), ("Vashi", "Onion", None)]
