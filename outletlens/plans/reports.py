@@ -141,14 +141,13 @@ def _latest_with_outlets(df: DataFrame, value_col: str, value_name: str,
                          outlet: Column) -> DataFrame:
     """The greatest non-null ``value_col`` and the outlets with rows at it, numbered by name.
 
-    Rows are first reduced to distinct (value, outlet) pairs, a table of at most days x
-    outlets.  The maximum over those pairs is a scalar subquery whose shuffle is the same as
-    the main query's, so Spark reads the feed once and no value travels through Python.
+    The maximum is a scalar subquery: Spark computes it once, with a partial aggregation on
+    every task, and filters with it, so the two dependent questions are one plan and no
+    value travels through Python.  Only the outlets of the latest day reach the numbering.
     """
-    pairs = (df.where(F.col(value_col).isNotNull())
-               .select(F.col(value_col).alias("_v"), outlet.alias("outlet")).distinct())
-    latest = pairs.select(F.max("_v")).scalar()
-    numbered = number_distinct(pairs.where(F.col("_v") == latest), "outlet")
+    present = df.where(F.col(value_col).isNotNull()).select(value_col, outlet.alias("outlet"))
+    latest = present.select(F.max(value_col)).scalar()
+    numbered = number_distinct(present.where(F.col(value_col) == latest), "outlet")
     return numbered.select(latest.alias(value_name), "position", "outlet")
 
 
