@@ -33,10 +33,13 @@ def read_table(spark: SparkSession, folder: str, name: str,
     large table already has many splits and is read as it is, with no extra shuffle.
     """
     df = spark.read.parquet(table_path(folder, name))
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
-    return df
+    try:
+        want = min_partitions or spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) read the table as it is.
+        return df
+    return df.repartition(want) if splits < want else df
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,

@@ -13,13 +13,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 BATCH_COLUMN = "batch_id"
 BUCKET_COLUMN = "key_bucket"
@@ -48,16 +48,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/outletlens-runs/{name}/{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked of the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been committed there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
 
 
 def write_batch_partition(df: DataFrame, table_path: str, batch_id: int,
@@ -68,12 +66,13 @@ def write_batch_partition(df: DataFrame, table_path: str, batch_id: int,
     df.write.mode("overwrite").format(fmt).save(target)
 
 
-def read_batches(spark: SparkSession, table_path: str, schema_ddl: str | None = None) -> DataFrame:
-    """All committed batches of a table written with ``write_batch_partition``."""
-    reader = spark.read
-    if schema_ddl is not None and not path_exists(spark, table_path):
+def read_batches(spark: SparkSession, table_path: str, schema_ddl: str) -> DataFrame:
+    """All committed batches of a table written with ``write_batch_partition``; an empty
+    table of ``schema_ddl`` before the first commit."""
+    table = read_parquet_if_present(spark, table_path)
+    if table is None:
         return spark.createDataFrame([], schema_ddl)
-    return reader.parquet(table_path).drop(BATCH_COLUMN)
+    return table.drop(BATCH_COLUMN)
 
 
 def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -96,8 +95,9 @@ def merge_keyed(spark: SparkSession, batch: DataFrame, table_path: str, keys: Se
     touched = [r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect()]
     if not touched:
         return batch
-    if path_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).where(F.col(BUCKET_COLUMN).isin(touched))
+    stored = read_parquet_if_present(spark, table_path)
+    if stored is not None:
+        stored = stored.where(F.col(BUCKET_COLUMN).isin(touched))
         stacked = stored.unionByName(batch.select(*stored.columns))
     else:
         stacked = batch
@@ -105,12 +105,3 @@ def merge_keyed(spark: SparkSession, batch: DataFrame, table_path: str, keys: Se
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(BUCKET_COLUMN).parquet(table_path))
     return merged
-
-
-def new_local_folder() -> str:
-    """A fresh folder under the system temp folder (tests and local runs only)."""
-    return tempfile.mkdtemp(prefix="outletlens-")
-
-
-def folder_name(path: str) -> str:
-    return os.path.basename(path.rstrip("/"))
