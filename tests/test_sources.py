@@ -153,3 +153,40 @@ def test_order_workbooks_round_trip(spark, sf_dir, scratch_dir):
     expected = L.clean_order_summary(raw.where(F.col("source_file").isin(names)))
     assert got.count() > 0
     assert rows_of(tuple(r) for r in got.collect()) == rows_of(tuple(r) for r in expected.collect())
+
+
+def test_csv_stream_ingest_matches_batch_load(spark, sf_dir, scratch_dir):
+    from outletlens.sources.file_streams import csv_file_stream
+    from outletlens.streaming import ingest as I
+
+    exports = os.path.join(scratch_dir, "drop")
+    os.makedirs(exports)
+    original = _export_feed_as_csv(spark, sf_dir, "delivery_export", L.RAW_DELIVERY_COLUMNS,
+                                   exports)
+    table = os.path.join(scratch_dir, "table")
+    stream = csv_file_stream(spark, exports, L.RAW_DELIVERY_COLUMNS)
+    I.ingest_append(stream, L.clean_delivery, table, os.path.join(scratch_dir, "cp"))
+    loaded = spark.read.parquet(table).drop("batch_id", "source_file")
+    expected = L.clean_delivery(original).drop("source_file")
+    assert rows_of(tuple(r) for r in loaded.collect()) == rows_of(tuple(r) for r in expected.collect())
+
+
+def test_workbook_stream_rows(spark, sf_dir, scratch_dir):
+    from outletlens.sources.file_streams import workbook_file_stream
+    from outletlens.streaming import ingest as I
+
+    raw = read_table(spark, sf_dir, "consumption_export")
+    name = sorted(r[0] for r in raw.select("source_file").distinct().limit(1).collect())[0]
+    picked = raw.where(F.col("source_file") == name)
+    folder = os.path.join(scratch_dir, "books")
+    os.makedirs(folder)
+    rows = {1: list(L.RAW_CONSUMPTION_COLUMNS)}
+    for r in picked.collect():
+        rows[r["sheet_row"]] = [r[c] for c in L.RAW_CONSUMPTION_COLUMNS]
+    write_xlsx(os.path.join(folder, "usage.xlsx"), rows)
+    table = os.path.join(scratch_dir, "table")
+    I.ingest_append(workbook_file_stream(spark, folder, L.RAW_CONSUMPTION_COLUMNS),
+                    L.clean_consumption, table, os.path.join(scratch_dir, "cp"))
+    got = spark.read.parquet(table).drop("batch_id", "source_file")
+    expected = L.clean_consumption(picked).drop("source_file")
+    assert rows_of(tuple(r) for r in got.collect()) == rows_of(tuple(r) for r in expected.collect())
