@@ -18,6 +18,9 @@ STOCK_FEED = "stock_export"
 OUTLET_DIRECTORY = "outlet_directory"
 MATERIAL_CATEGORY = "material_category"
 
+# A table read as fewer splits than this is small enough to spread over all cores.
+SMALL_TABLE_SPLITS = 4
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -27,10 +30,11 @@ def read_table(spark: SparkSession, folder: str, name: str,
                min_partitions: int | None = None) -> DataFrame:
     """Read one stored table; column pruning and filters reach the Parquet scan.
 
-    A table stored as fewer file splits than the cluster has cores (a small table written
-    as one file) is spread round-robin over ``min_partitions`` tasks (default: the
-    cluster's default parallelism), so that the per-row cleaning work runs in parallel.  A
-    large table already has many splits and is read as it is, with no extra shuffle.
+    A small table stored as a few file splits (fewer than ``SMALL_TABLE_SPLITS``, so at
+    most a few hundred megabytes) would be cleaned by as few tasks; it is spread
+    round-robin over ``min_partitions`` tasks (default: the cluster's default parallelism)
+    so that the per-row cleaning work runs in parallel.  Any larger table already has many
+    splits and is read as it is, with no extra shuffle.
     """
     df = spark.read.parquet(table_path(folder, name))
     try:
@@ -39,7 +43,7 @@ def read_table(spark: SparkSession, folder: str, name: str,
     except Exception:
         # Sessions without a local SparkContext (Spark Connect) read the table as it is.
         return df
-    return df.repartition(want) if splits < want else df
+    return df.repartition(want) if splits < min(want, SMALL_TABLE_SPLITS) else df
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
