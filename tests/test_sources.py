@@ -190,3 +190,49 @@ def test_workbook_stream_rows(spark, sf_dir, scratch_dir):
     got = spark.read.parquet(table).drop("batch_id", "source_file")
     expected = L.clean_consumption(picked).drop("source_file")
     assert rows_of(tuple(r) for r in got.collect()) == rows_of(tuple(r) for r in expected.collect())
+
+
+def test_stock_load_reads_outlet_from_file_name(spark, sf_dir, scratch_dir):
+    exports = os.path.join(scratch_dir, "stock_close")
+    os.makedirs(exports)
+    raw = read_table(spark, sf_dir, "stock_export")
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())[:3]
+    picked = raw.where(F.col("source_file").isin(names)).orderBy("source_file", "row_no").collect()
+    for name in names:
+        rows = [[r[c] for c in L.RAW_STOCK_COLUMNS] for r in picked if r["source_file"] == name]
+        _write_csv(os.path.join(exports, os.path.basename(name)),
+                   ["Raw Material", "Existing Stock", "Unit", "Current Stock", "Comments"], rows)
+    outlets = read_table(spark, sf_dir, "outlet_directory")
+    table = os.path.join(scratch_dir, "stock")
+    result = BL.run_load(spark, "stock", exports, table, outlets=outlets, load_id="s1")
+    got = spark.read.parquet(table).drop("load_id", "source_file", "snapshot_time")
+    expected = L.clean_stock(raw.where(F.col("source_file").isin(names)), outlets) \
+        .drop("source_file", "snapshot_time")
+    assert result.rows == expected.count() > 0
+    assert rows_of(tuple(r) for r in got.collect()) == rows_of(tuple(r) for r in expected.collect())
+    assert not os.path.exists(os.path.join(scratch_dir, "copy"))
+
+
+def test_order_load_from_workbooks_sets_aside_bad_cells(spark, scratch_dir):
+    # A made-up workbook: one good order, one with an unreadable amount and creation time.
+    folder = os.path.join(scratch_dir, "orders")
+    os.makedirs(folder)
+    header = list(L.RAW_ORDER_COLUMNS)
+    banner = ["Order Wise Report", "Brand ( Powai )"]
+    good = ["000000001", "C1", "Delivery", "Zomato Delivery", "A", "", "", "addr", "", "", "",
+            "10.50", "0.00", "0.00", "0.00", "", "", "", "Online", "", "Success",
+            "2022-08-05 10:11:12", "S1"]
+    bad = list(good)
+    bad[0], bad[11], bad[21] = "000000002", "ten", "05/08/2022 10:11"
+    write_xlsx(os.path.join(folder, "Orders_Powai.xlsx"),
+               {1: header, 2: banner, 3: ["From", "2022-08-05"], 4: ["To", "2022-08-05"],
+                6: good, 7: bad})
+    table = os.path.join(scratch_dir, "orders_table")
+    result = BL.run_load(spark, "order_summary", folder, table, load_id="o1")
+    rows = {r["order_no"]: r for r in spark.read.parquet(table).collect()}
+    assert result.rows == 2 and result.quarantined == 1
+    assert rows["000000001"]["outlet"] == "Powai " and float(rows["000000001"]["my_amount"]) == 10.5
+    assert rows["000000001"]["created"].isoformat() == "2022-08-05T10:11:00"
+    assert rows["000000002"]["my_amount"] is None and rows["000000002"]["created"] is None
+    bad_rows = spark.read.parquet(table + "_quarantine").collect()
+    assert sorted(bad_rows[0]["failed_columns"]) == ["created", "my_amount"]
