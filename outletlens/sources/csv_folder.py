@@ -2,8 +2,13 @@
 
 Every cell is read as text.  Columns bind by header name (delivery and kitchen exports) or
 by position (stock uploads).  Files whose headers differ, for instance with the same
-columns in another order, are scanned in one group per distinct header and aligned by
-name; a column a file lacks is null, and duplicate rows stay.
+columns in another order, are aligned by name; a column a file lacks is null, and duplicate
+rows stay.
+
+Binding by name takes one scan of the folder: each file's header line is read on the
+executors (only the file's first bytes), the folder is parsed once by position, and each
+row's cells are picked by the positions its own file's header gives.  Only the distinct
+header layouts (a handful) reach the driver; the list of files never does.
 
 Each row carries ``source_file`` (the file's path), ``row_no`` (its record number, the
 header being 1) and ``file_modified`` (the file's modification time as wall-clock time).
@@ -58,8 +63,12 @@ def _parse_header(line: str) -> list[str]:
     return next(csv.reader(io.StringIO(line))) if line else []
 
 
-def _with_position(df: DataFrame) -> DataFrame:
-    """Add ``source_file``, ``row_no`` and ``file_modified`` straight after the scan."""
+def _with_position(df: DataFrame, first_record: int = 2) -> DataFrame:
+    """Add ``source_file``, ``row_no`` and ``file_modified`` straight after the scan.
+
+    ``first_record`` is the number of the first record the scan returns for a file: 2 when
+    the header line was consumed by the reader, 1 when it is returned as a row.
+    """
     meta = df.select(
         "*",
         F.col("_metadata.file_path").alias("_path"),
@@ -73,19 +82,20 @@ def _with_position(df: DataFrame) -> DataFrame:
                     .rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     joined = meta.join(blocks.drop("_rows"), ["_path", "_block"], "inner")
-    row_no = (F.col("_offset") + (F.col("_seq") - F.col("_first_seq")) + 2).cast("int")
+    row_no = (F.col("_offset") + (F.col("_seq") - F.col("_first_seq")) + first_record).cast("int")
     return joined.select(
         "*", F.url_decode(F.col("_path")).alias("source_file"), row_no.alias("row_no"),
         F.col("_mtime").cast("timestamp_ntz").alias("file_modified"),
     ).drop("_path", "_block", "_mtime", "_seq", "_first_seq", "_offset")
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], names: Sequence[str],
+def _scan(spark: SparkSession, folder: str, glob: str, names: Sequence[str], header: bool,
           multi_line: bool) -> DataFrame:
     schema = StructType([StructField(n, StringType(), True) for n in names])
     return (spark.read.schema(schema)
-            .options(header=True, escape='"', multiLine=multi_line, mode="PERMISSIVE")
-            .csv(list(paths)))
+            .options(header=header, escape='"', multiLine=multi_line, mode="PERMISSIVE",
+                     pathGlobFilter=glob)
+            .csv(folder))
 
 
 def _unique(names: list[str]) -> list[str]:
@@ -98,6 +108,13 @@ def _unique(names: list[str]) -> list[str]:
     return out
 
 
+def _empty(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+    schema = StructType([StructField(c, StringType(), True) for c in columns])
+    schema = schema.add("source_file", StringType()).add("row_no", IntegerType()) \
+                   .add("file_modified", TimestampNTZType())
+    return spark.createDataFrame([], schema)
+
+
 def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str],
                     by_name: bool = True, glob: str = "*.csv", multi_line: bool = True,
                     header_names=snake_case) -> DataFrame:
@@ -108,30 +125,28 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str],
     by position.  ``multi_line`` allows quoted line breaks (long free-text cells) at the
     cost of reading each file in one task.  An empty folder gives an empty table.
     """
-    out_schema = StructType([StructField(c, StringType(), True) for c in columns])
-    if by_name:
-        # One row per distinct header, each with the files that carry it: bounded by the
-        # number of files, which the driver lists anyway.
-        groups = (file_headers(spark, folder, glob).groupBy("header")
-                  .agg(F.collect_list("path").alias("paths")).collect())
-    else:
-        listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-                   .load(folder).select("path").collect())
-        groups = [(None, [r[0] for r in listing])] if listing else []
-    parts = []
-    for header, paths in groups:
-        if header is None:
-            names = list(columns)
-        else:
-            names = _unique([header_names(h) for h in _parse_header(header)])
-        scanned = _with_position(_scan(spark, paths, names, multi_line))
-        cells = [F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in columns]
-        parts.append(scanned.select(*cells, "source_file", "row_no", "file_modified"))
-    if not parts:
-        empty = out_schema.add("source_file", StringType()).add("row_no", IntegerType()) \
-                          .add("file_modified", TimestampNTZType())
-        return spark.createDataFrame([], empty)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    headers = file_headers(spark, folder, glob)
+    # The distinct header layouts: a handful of short strings, whatever the file count.
+    layouts = [r[0] for r in headers.select("header").distinct().collect()]
+    if not layouts:
+        return _empty(spark, columns)
+    if not by_name:
+        scanned = _with_position(_scan(spark, folder, glob, list(columns), True, multi_line))
+        return scanned.select(*columns, "source_file", "row_no", "file_modified")
+    names = {h: _unique([header_names(x) for x in _parse_header(h)]) for h in layouts}
+    width = max(1, max(len(v) for v in names.values()))
+    cells = [f"_cell{i}" for i in range(width)]
+    # One row per layout, already held by the driver: a proven, tiny broadcast.
+    layout_names = F.broadcast(spark.createDataFrame(
+        [(h, n) for h, n in names.items()], "header string, _names array<string>"))
+    file_layouts = headers.join(layout_names, "header").select(
+        F.url_decode("path").alias("_layout_path"), "_names")
+    scanned = _with_position(_scan(spark, folder, glob, cells, False, multi_line), first_record=1)
+    rows = scanned.where(F.col("row_no") > 1) \
+                  .join(file_layouts, F.col("source_file") == F.col("_layout_path"), "inner")
+    cell_array = F.array(*[F.col(c) for c in cells])
+    picked = []
+    for c in columns:
+        position = F.array_position(F.col("_names"), F.lit(c)).cast("int")
+        picked.append(F.when(position > 0, F.element_at(cell_array, position)).alias(c))
+    return rows.select(*picked, "source_file", "row_no", "file_modified")
