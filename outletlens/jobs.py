@@ -72,7 +72,8 @@ STOCK_LOAD_SQL = L.CLEAN_STOCK_SQL
 
 def composite_item_report(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
-    return R.composite_item_report(f.orders, f.consumption, f.delivery, REPORT_DAY)
+    orders = L.clean_orders_of_day(f.raw(TB.ORDER_FEED), REPORT_DAY)
+    return R.composite_item_report(orders, f.consumption, f.delivery, REPORT_DAY)
 
 
 def composite_item_backfill(spark: SparkSession, folder: str) -> DataFrame:

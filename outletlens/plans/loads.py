@@ -250,6 +250,23 @@ def clean_order_summary(raw: DataFrame) -> DataFrame:
     return keep_first(parsed, ["order_no"], ["source_file", "sheet_row"]).select(*ORDER_COLUMNS)
 
 
+def clean_orders_of_day(raw: DataFrame, day) -> DataFrame:
+    """The rows of ``clean_order_summary`` whose order date is ``day``, computed cheaply.
+
+    Whether an order's first row falls on ``day`` depends on all of that order's rows, but
+    only on those: the order numbers seen on ``day`` are found first (a small set that
+    adaptive execution broadcasts), then only their rows are deduplicated.  The whole
+    orders table is scanned but never shuffled.
+    """
+    parsed = order_summary_parsed(raw)
+    numbers = parsed.where(F.col("order_date") == F.lit(day)) \
+                    .select(F.col("order_no").alias("_day_order_no")).distinct()
+    rows = parsed.join(numbers, parsed["order_no"].eqNullSafe(numbers["_day_order_no"]),
+                       "left_semi")
+    first = keep_first(rows, ["order_no"], ["source_file", "sheet_row"])
+    return first.where(F.col("order_date") == F.lit(day)).select(*ORDER_COLUMNS)
+
+
 def quarantine_order_summary(raw: DataFrame) -> DataFrame:
     data = raw.where(F.col("sheet_row") >= FIRST_DATA_SHEET_ROW)
     checks = [(c, T.to_decimal(F.col(c))) for c in ORDER_MONEY]

@@ -84,7 +84,12 @@ def composite_item_report(orders: DataFrame, consumption: DataFrame, delivery: D
     labels (a null payment mode and 'online' both print as 'online').
     """
     todays = orders.where(F.col("order_date") == F.lit(day))
-    usage = _composite_usage(todays, consumption, delivery)
+    # Only deliveries of the day's platform ids can match: a semi join against that small
+    # id set keeps the whole delivery table from being shuffled for the left join.
+    ids = todays.where(F.col("client_order_id").isNotNull()) \
+                .select(F.col("client_order_id").alias("_day_id")).distinct()
+    deliveries = delivery.join(ids, delivery["order_id"] == ids["_day_id"], "left_semi")
+    usage = _composite_usage(todays, consumption, deliveries)
     return (_composite_template(usage)
             .orderBy(F.col("mapped_items").asc_nulls_last())
             .select(*COMPOSITE_ITEM_COLUMNS))

@@ -26,3 +26,18 @@ CASES = [
 def test_load_matches_sql(spark, sf_dir, odd_dir, name, build, sql, which):
     folder = sf_dir if which == "sample" else odd_dir
     assert_same_rows(build(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("which", ["sample", "odd"])
+def test_orders_of_one_day_equal_the_filtered_table(spark, sf_dir, odd_dir, which):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from tests.conftest import rows_of
+
+    folder = sf_dir if which == "sample" else odd_dir
+    raw = read_table(spark, folder, "order_export")
+    full = L.clean_order_summary(raw)
+    for day in (dt.date(2022, 8, 5), dt.date(2023, 1, 2), dt.date(2023, 6, 30)):
+        got = L.clean_orders_of_day(raw, day)
+        expected = full.where(F.col("order_date") == F.lit(day))
+        assert rows_of(tuple(r) for r in got.collect()) == rows_of(tuple(r) for r in expected.collect())
