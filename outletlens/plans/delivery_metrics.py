@@ -193,7 +193,7 @@ def ride_seconds_in_range(delivery: DataFrame) -> DataFrame:
                    .where((F.col("ride_s") >= 0) & (F.col("ride_s") < TP.SECONDS_PER_DAY))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _D = _with(delivery=L.CLEAN_DELIVERY_SQL)
 _GAP = "date_diff('second', {0}, {1})"

@@ -101,7 +101,7 @@ def approx_ride_time_quantiles(delivery: DataFrame,
                 F.col("_q")[1].cast("bigint").alias("p90_s"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _P = _with(packing=L.CLEAN_PACKING_SQL)
 

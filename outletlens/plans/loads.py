@@ -351,7 +351,7 @@ def quarantine_stock(raw: DataFrame) -> DataFrame:
               .where(F.size("failed_columns") > 0)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 #
 # The same cleaning rules written as plain SQL over the raw feed tables (DuckDB dialect),
 # used by the tests as an independent statement of what each load returns.

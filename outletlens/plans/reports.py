@@ -2,7 +2,7 @@
 freshness checks and load summaries.
 
 Every report is one lazy plan from the cleaned tables to the result; nothing is fetched to
-the driver between steps (the freshness checks filter by a scalar subquery instead of
+Spark's driver between steps (the freshness checks filter by a scalar subquery instead of
 asking for the latest date first).  Writing a report out is left to ``outletlens.sources.sinks``.
 """
 
@@ -207,7 +207,7 @@ def stock_load_summary(stock: DataFrame) -> DataFrame:
     return load_summary(stock, "snapshot_time", "outlet")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 #
 # The reports written as plain SQL over the raw feed tables (DuckDB dialect), for the tests.
 # ``$day``, ``$start``, ``$end``, ``$month`` and ``$year_filter`` are placeholders that a

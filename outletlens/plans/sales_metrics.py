@@ -139,7 +139,7 @@ def approx_distinct_customers(orders_phone: DataFrame,
         F.approx_count_distinct("phone", rsd=rsd).cast("bigint").alias("customers"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _O = _with(orders=L.CLEAN_ORDER_SUMMARY_SQL)
 _C = _with(consumption=L.CLEAN_CONSUMPTION_SQL)

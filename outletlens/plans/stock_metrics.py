@@ -73,7 +73,7 @@ def stock_days_of_cover(latest_stock: DataFrame, forecast: DataFrame) -> DataFra
                  .orderBy(F.col("days_of_cover").asc_nulls_last(), "outlet", "raw_material")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _S = _with(stock=L.CLEAN_STOCK_SQL)
 

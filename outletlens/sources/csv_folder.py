@@ -8,7 +8,7 @@ rows stay.
 Binding by name takes one scan of the folder: each file's header line is read on the
 executors (only the file's first bytes), the folder is parsed once by position, and each
 row's cells are picked by the positions its own file's header gives.  Only the distinct
-header layouts (a handful) reach the driver; the list of files never does.
+header layouts (a handful) reach the Spark driver; the list of files never does.
 
 Each row carries ``source_file`` (the file's path), ``row_no`` (its record number, the
 header being 1) and ``file_modified`` (the file's modification time as wall-clock time).
@@ -136,7 +136,7 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str],
     names = {h: _unique([header_names(x) for x in _parse_header(h)]) for h in layouts}
     width = max(1, max(len(v) for v in names.values()))
     cells = [f"_cell{i}" for i in range(width)]
-    # One row per layout, already held by the driver: a proven, tiny broadcast.
+    # One row per layout, already held by the Spark driver: a proven, tiny broadcast.
     layout_names = F.broadcast(spark.createDataFrame(
         [(h, n) for h, n in names.items()], "header string, _names array<string>"))
     file_layouts = headers.join(layout_names, "header").select(

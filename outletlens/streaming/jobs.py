@@ -152,7 +152,7 @@ def packing_bucket_stream(spark: SparkSession, folder: str) -> DataFrame:
     return K.packing_bucket_histogram_from_parts(spark.read.parquet(parts_path))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 ORDER_SUMMARY_UPSERT_SQL = f"""
 SELECT {', '.join(L.ORDER_COLUMNS)} FROM ({L.ORDER_SUMMARY_PARSED_SQL}) parsed

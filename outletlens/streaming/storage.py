@@ -91,7 +91,7 @@ def merge_keyed(spark: SparkSession, batch: DataFrame, table_path: str, keys: Se
     the files it overwrites.  Returns the merged rows of the touched buckets.
     """
     batch = with_bucket(batch, keys, buckets)
-    # At most ``buckets`` small integers reach the driver.
+    # At most ``buckets`` small integers reach the Spark driver.
     touched = [r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect()]
     if not touched:
         return batch

@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL statement returns the same rows as that statement,
+"""Every job that has a SQL statement of its result returns the same rows as that statement,
 on the sample tables and on the odd-rows tables (nulls, repeats, unknown ids)."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The five loads agree with their reference SQL on the sample tables and the odd-rows tables."""
+"""The five loads agree with their SQL statements on the sample tables and the odd-rows tables."""
 
 from __future__ import annotations
 
