@@ -236,3 +236,19 @@ def test_order_load_from_workbooks_sets_aside_bad_cells(spark, scratch_dir):
     assert rows["000000002"]["my_amount"] is None and rows["000000002"]["created"] is None
     bad_rows = spark.read.parquet(table + "_quarantine").collect()
     assert sorted(bad_rows[0]["failed_columns"]) == ["created", "my_amount"]
+
+
+def test_row_numbers_hold_across_file_splits(spark, scratch_dir):
+    rows = [(str(i), f"v{i}") for i in range(20000)]
+    _write_csv(os.path.join(scratch_dir, "big.csv"), ["k", "v"], rows)
+    _write_csv(os.path.join(scratch_dir, "small.csv"), ["v", "k"], [("w", "x")])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        got = read_csv_folder(spark, scratch_dir, ["k", "v"], multi_line=False)
+        seen = {(r["k"], r["v"], os.path.basename(r["source_file"]), r["row_no"])
+                for r in got.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = {(k, v, "big.csv", i + 2) for i, (k, v) in enumerate(rows)}
+    expected.add(("x", "w", "small.csv", 2))
+    assert seen == expected
