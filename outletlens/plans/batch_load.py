@@ -7,8 +7,8 @@
 3. clean the batch with the feed's load;
 4. commit it to the table as one partition (``load_id=<id>``), replacing an earlier attempt
    of the same load, so a retry never adds rows twice;
-5. write a cleaned CSV copy (not for stock), read back from the committed partition so the
-   batch is computed once;
+5. write a cleaned CSV copy (not for stock) as ``<copy_path>/load_id=<id>``, read back
+   from the committed partition so the batch is computed once;
 6. set aside the rows whose cells failed to parse (``<table>_quarantine/load_id=<id>``);
 7. return the batch summary: its dates, rows per outlet and total rows.
 
@@ -87,7 +87,8 @@ def run_load(spark: SparkSession, feed: str, folder: str, table_path: str,
     partition = sinks.append_table(clean, table_path, load_id)
     loaded = spark.read.parquet(partition)
     if spec.clean_copy and copy_path is not None:
-        sinks.write_clean_copy(loaded, copy_path)
+        copy_partition = f"{copy_path.rstrip('/')}/{sinks.LOAD_COLUMN}={load_id}"
+        sinks.write_clean_copy(loaded, copy_partition, mode="overwrite")
     bad = spec.quarantine(raw)
     quarantine_path = f"{table_path.rstrip('/')}_quarantine"
     bad.write.mode("overwrite").parquet(f"{quarantine_path}/{sinks.LOAD_COLUMN}={load_id}")

@@ -7,7 +7,10 @@
 * ``write_per_date`` writes one CSV folder per date value (back-filled daily exports).
 * ``append_table`` commits a batch to a Parquet table as the partition ``load_id=<id>``:
   the partition appears whole when the write job commits, and writing the same load again
-  replaces it, so a retried load never duplicates rows.
+  replaces that partition (and only it), so a retried load never duplicates rows.
+
+The file sinks refuse to replace an existing path unless the caller asks for it with
+``mode="overwrite"``; the only folders replaced without asking are a load's own partitions.
 * ``append_jdbc`` appends to a database table in one transaction per partition; pass a
   single partition (the default) for an all-or-nothing load.
 """
@@ -25,23 +28,24 @@ CSV_OPTIONS = {"header": "true", "emptyValue": "", "escape": '"', "quoteAll": "f
 LOAD_COLUMN = "load_id"
 
 
-def write_clean_copy(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a CSV copy of ``df`` (one file per task)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_clean_copy(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a CSV copy of ``df`` to ``path`` (one file per task)."""
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def write_report_csv(df: DataFrame, path: str, headers: Sequence[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as one CSV file, keeping its sort order.
+def write_report_csv(df: DataFrame, path: str, headers: Sequence[str] | None = None,
+                     mode: str = "errorifexists") -> None:
+    """Write ``df`` to ``path`` as one CSV file, keeping its sort order.
 
     ``coalesce(1)`` concatenates the sorted partitions in order without another shuffle.
     """
     out = df.toDF(*headers) if headers is not None else df
-    out.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.coalesce(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def write_per_date(df: DataFrame, path: str, date_col: str) -> None:
+def write_per_date(df: DataFrame, path: str, date_col: str, mode: str = "errorifexists") -> None:
     """One CSV folder per value of ``date_col`` under ``path`` (``<date_col>=<value>``)."""
-    df.repartition(date_col).write.mode("overwrite").partitionBy(date_col) \
+    df.repartition(date_col).write.mode(mode).partitionBy(date_col) \
       .options(**CSV_OPTIONS).csv(path)
 
 

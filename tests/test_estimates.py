@@ -116,10 +116,16 @@ def test_delay_model_beats_majority_on_held_out_rows(spark):
         late = (dist > 5000 and outlet != "C") or rng.random() < 0.05
         rows.append((f"f{i // 100}.csv", i, str(i), outlet, start + dt.timedelta(minutes=37 * i),
                      dist, rng.choice(["P1", "P2"]), "Delay" if late else "Deliver on time"))
+    # Odd rows: missing distance, platform, creation time and status.
+    rows += [("odd.csv", 1, "x1", "A", None, 100.0, None, "Delay"),
+             ("odd.csv", 2, "x2", None, start, None, "P1", None),
+             ("odd.csv", 3, "x3", "Z", start, 50.0, "P9", "Deliver on time")]
     df = spark.createDataFrame(rows, "source_file string, row_no int, order_id string, "
                                      "outlet string, created_at timestamp_ntz, distance_m double, "
                                      "platform string, status string") \
         .withColumn("distance_m", F.col("distance_m").cast("decimal(18,4)"))
-    scores = DM.held_out_scores(DM.delivery_delay_model(df)).first()
+    predictions = DM.delivery_delay_model(df)
+    assert predictions.count() == len(rows)
+    scores = DM.held_out_scores(predictions).first()
     assert scores["rows"] > 400
     assert scores["accuracy"] > scores["majority_accuracy"] + 0.1
