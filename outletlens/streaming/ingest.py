@@ -30,6 +30,7 @@ from outletlens.streaming import storage as ST
 
 Cleaner = Callable[[DataFrame], DataFrame]
 Reporter = Callable[[DataFrame, int], None]
+BucketReporter = Callable[[list[int], int], None]
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
@@ -70,13 +71,15 @@ def ingest_append(stream: DataFrame, clean: Cleaner, table_path: str, checkpoint
 
 def ingest_first_per_key(stream: DataFrame, prepare: Cleaner, keys: Sequence[str],
                          order: Sequence[str], state_path: str, checkpoint: str,
-                         buckets: int = ST.DEFAULT_BUCKETS, on_merge: Reporter | None = None,
+                         buckets: int = ST.DEFAULT_BUCKETS,
+                         on_merge: BucketReporter | None = None,
                          available_now: bool = True):
     """Keep the first row per key (in ``order``) over all files seen so far.
 
     ``prepare`` turns raw batch rows into the candidate rows (typed, not yet filtered); the
     state holds one candidate per key, so a first row that is later found incomplete still
-    hides the key's later rows, exactly as a single load over all files would.
+    hides the key's later rows, exactly as a single load over all files would.  ``on_merge``
+    receives the state buckets the batch touched.
     """
     def resolve(rows: DataFrame) -> DataFrame:
         return keep_first(rows, keys, order)
@@ -85,10 +88,10 @@ def ingest_first_per_key(stream: DataFrame, prepare: Cleaner, keys: Sequence[str
         if batch.isEmpty():
             return
         candidates = keep_first(prepare(batch), keys, order)
-        merged = ST.merge_keyed(batch.sparkSession, candidates, state_path, keys, resolve,
-                                buckets)
+        touched = ST.merge_keyed(batch.sparkSession, candidates, state_path, keys, resolve,
+                                 buckets)
         if on_merge is not None:
-            on_merge(merged, batch_id)
+            on_merge(touched, batch_id)
     return _run(stream, handle, checkpoint, available_now)
 
 

@@ -130,16 +130,18 @@ def delivery_status_stream(spark: SparkSession, folder: str) -> DataFrame:
 def packing_bucket_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running packing-time histogram per outlet with first-row rules across all files.
 
-    After each merge only the touched state buckets are re-counted; their partial
-    histograms replace the old ones and the published histogram is the sum of partials.
+    After each merge only the touched state buckets are re-counted from the stored state
+    (so a replayed batch recounts the same rows); their partial histograms replace the old
+    ones and the published histogram is the sum of partials.
     """
     run = ST.run_folder(spark, "packing_bucket_stream")
     outlets = _outlets(spark, folder)
     parts_path = f"{run}/histogram_parts"
 
-    def recount(merged: DataFrame, batch_id: int) -> None:
-        parts = (merged.where(F.col("accepted_time").isNotNull()
-                              & F.col("mark_ready_time").isNotNull())
+    def recount(touched: list[int], batch_id: int) -> None:
+        state = spark.read.parquet(f"{run}/state").where(F.col(ST.BUCKET_COLUMN).isin(touched))
+        parts = (state.where(F.col("accepted_time").isNotNull()
+                             & F.col("mark_ready_time").isNotNull())
                  .groupBy(ST.BUCKET_COLUMN, "outlet", "time_range")
                  .agg(F.count(F.lit(1)).alias("orders")))
         (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -7,8 +7,9 @@
 * ``write_batch_partition`` commits one micro-batch as one partition folder named by its
   batch id: the commit protocol makes the folder appear whole at job commit, and replaying
   the batch overwrites the same folder with the same rows, so no row is ever added twice.
-* ``merge_keyed`` merges a batch into a keyed table split into hash buckets and rewrites
-  only the buckets the batch touches.
+* ``merge_keyed`` merges a batch into a keyed table split into hash buckets: rows that only
+  add to the table are appended, and only buckets where a stored row is displaced are
+  rewritten.
 """
 
 from __future__ import annotations
@@ -81,27 +82,45 @@ def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
 
 def merge_keyed(spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str],
                 resolve: Callable[[DataFrame], DataFrame],
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge ``batch`` into the bucketed keyed table at ``table_path``.
-
-    ``resolve`` receives the stored rows of the touched buckets stacked with the batch and
-    returns the rows to keep; it must be idempotent (resolving a result again changes
-    nothing), which makes a replayed batch harmless.  The merged buckets are materialised
-    with a reliable checkpoint before they replace the old ones, so the write never reads
-    the files it overwrites.  Returns the merged rows of the touched buckets.
+                buckets: int = DEFAULT_BUCKETS) -> list[int]:
+    """Merge ``batch`` into the bucketed keyed table at ``table_path``; return the touched
+    buckets.
+
+    ``resolve`` receives the stored rows of the batch's keys stacked with the batch and
+    returns the rows to keep for those keys.  It must be idempotent (resolving its result
+    again changes nothing), which makes a replayed batch a no-op.  Only the stored rows of
+    the batch's keys are read back (a semi join on the keys).  Rows that only add to the
+    table (new keys, or extra rows of a key) are appended to their buckets; a bucket is
+    rewritten only when a stored row is displaced, and then its new content is materialised
+    with a reliable checkpoint before it replaces the old files.
     """
     batch = with_bucket(batch, keys, buckets)
-    # At most ``buckets`` small integers reach the Spark driver.
-    touched = [r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect()]
-    if not touched:
-        return batch
     stored = read_parquet_if_present(spark, table_path)
-    if stored is not None:
-        stored = stored.where(F.col(BUCKET_COLUMN).isin(touched))
-        stacked = stored.unionByName(batch.select(*stored.columns))
-    else:
-        stacked = batch
-    merged = resolve(stacked).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET_COLUMN).parquet(table_path))
-    return merged
+    if stored is None:
+        first = resolve(batch).checkpoint(eager=True)
+        first.write.mode("append").partitionBy(BUCKET_COLUMN).parquet(table_path)
+        return _buckets_of(first)
+    batch = batch.select(*stored.columns)
+    key_cols = [BUCKET_COLUMN, *keys]
+    batch_keys = batch.select(*[F.col(c).alias(f"_batch_{c}") for c in key_cols]).distinct()
+    same_key = [F.col(c).eqNullSafe(F.col(f"_batch_{c}")) for c in key_cols]
+    stored_hit = stored.join(batch_keys, same_key, "left_semi").checkpoint(eager=True)
+    kept = resolve(stored_hit.unionByName(batch)).checkpoint(eager=True)
+    added = kept.exceptAll(stored_hit)
+    removed = stored_hit.exceptAll(kept)
+    # At most ``buckets`` small integers reach the Spark driver.
+    rewrite = _buckets_of(removed)
+    if rewrite:
+        untouched = stored.where(F.col(BUCKET_COLUMN).isin(rewrite)) \
+                          .join(batch_keys, same_key, "left_anti")
+        content = untouched.unionByName(kept.where(F.col(BUCKET_COLUMN).isin(rewrite))) \
+                           .checkpoint(eager=True)
+        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BUCKET_COLUMN).parquet(table_path))
+    appended = added.where(~F.col(BUCKET_COLUMN).isin(rewrite)) if rewrite else added
+    appended.write.mode("append").partitionBy(BUCKET_COLUMN).parquet(table_path)
+    return _buckets_of(kept)
+
+
+def _buckets_of(df: DataFrame) -> list[int]:
+    return sorted(r[0] for r in df.select(BUCKET_COLUMN).distinct().collect())

@@ -133,3 +133,22 @@ def test_histogram_from_parts_matches_batch(spark, sf_dir):
     parts = packing.withColumn("b", F.pmod(F.xxhash64("order_id"), F.lit(4))) \
                    .groupBy("b", "outlet", "time_range").agg(F.count(F.lit(1)).alias("orders"))
     _same(K.packing_bucket_histogram_from_parts(parts), K.packing_bucket_histogram(packing))
+
+
+def test_upsert_in_arrival_order_rewrites_displaced_rows(spark, sf_dir, stream_dirs):
+    prepared, incoming, run = stream_dirs
+    schema, n = _split_feed(spark, sf_dir, "delivery_export", prepared, 3)
+    state, cp = os.path.join(run, "state"), os.path.join(run, "cp")
+    order = ["file_modified", "source_file", "row_no"]
+
+    def prepare(raw):
+        return L.clean_delivery(raw, extra=("file_modified",))
+
+    for i in range(n):
+        _move_in(prepared, incoming, i)
+        I.ingest_latest_per_key(I.file_stream(spark, incoming, schema), prepare, ["order_id"],
+                                order, state, cp, buckets=4)
+    got = spark.read.parquet(state).drop(ST.BUCKET_COLUMN)
+    expected = keep_last(prepare(read_table(spark, sf_dir, "delivery_export")), ["order_id"], order)
+    assert got.count() == expected.count()
+    _same(got.select(*expected.columns), expected)
