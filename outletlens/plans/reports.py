@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from outletlens.functions import timeparts as TP
 from outletlens.plans import loads as L
+from outletlens.session import shared_folder
 from outletlens.operators.lookup import join_category, left_join_spreading_nulls
 from outletlens.operators.summary import load_summary, number_distinct
 
@@ -146,13 +147,18 @@ def _latest_with_outlets(df: DataFrame, value_col: str, value_name: str,
                          outlet: Column) -> DataFrame:
     """The greatest non-null ``value_col`` and the outlets with rows at it, numbered by name.
 
-    The maximum is a scalar subquery: Spark computes it once, with a partial aggregation on
-    every task, and filters with it, so the two dependent questions are one plan and no
-    value travels through Python.  Only the outlets of the latest day reach the numbering.
+    The feed is reduced once to its distinct (value, outlet) pairs, at most days x outlets
+    rows, which are written with a reliable checkpoint to the shared checkpoint folder; the
+    maximum (a scalar subquery) and the outlets at it are then read from that small table,
+    so the feed is cleaned and shuffled once and no value travels through Python.  Only the
+    outlets of the latest day reach the numbering.
     """
-    present = df.where(F.col(value_col).isNotNull()).select(value_col, outlet.alias("outlet"))
-    latest = present.select(F.max(value_col)).scalar()
-    numbered = number_distinct(present.where(F.col(value_col) == latest), "outlet")
+    shared_folder(df.sparkSession)
+    pairs = (df.where(F.col(value_col).isNotNull())
+               .select(F.col(value_col).alias("_v"), outlet.alias("outlet")).distinct()
+               .checkpoint(eager=True))
+    latest = pairs.select(F.max("_v")).scalar()
+    numbered = number_distinct(pairs.where(F.col("_v") == latest), "outlet")
     return numbered.select(latest.alias(value_name), "position", "outlet")
 
 

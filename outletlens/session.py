@@ -5,10 +5,16 @@ for.  ``cluster_settings`` sizes the shuffle from the expected input so that eac
 handles about ``target_partition_bytes``, keeps adaptive execution on (runtime broadcast of
 small measured sides, coalescing of small partitions, splitting of skewed join partitions)
 and caps the automatic broadcast at a size every executor can hold.
+
+``shared_folder`` is where jobs keep what must survive the loss of an executor (reliable
+checkpoints, stream state): the folder the session names, or a fresh local folder only when
+the session itself is local.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 MiB = 1024 * 1024
@@ -52,3 +58,19 @@ def build_session(app_name: str = "outletlens", master: str | None = None,
     if checkpoint_dir:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; set a local one only for a local session."""
+    folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder:
+            spark.sparkContext.setCheckpointDir(folder)
+            folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="outletlens-checkpoints-"))
+        folder = spark.sparkContext.getCheckpointDir()
+    return folder

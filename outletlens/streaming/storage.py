@@ -14,7 +14,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -22,27 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from outletlens.session import shared_folder
+
 BATCH_COLUMN = "batch_id"
 BUCKET_COLUMN = "key_bucket"
 DEFAULT_BUCKETS = 64
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; set a local one only for a local session."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-            folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="outletlens-checkpoints-"))
-        folder = spark.sparkContext.getCheckpointDir()
-    return folder
-
-
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of a job, under the shared checkpoint folder."""
     base = shared_folder(spark)
