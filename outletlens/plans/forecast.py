@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outletlens.functions import timeparts as TP
+from outletlens.session import shared_folder
 
 FORECAST_COLUMNS = ["outlet", "raw_material", "unit", "forecast_date", "weekday",
                     "expected_orders", "usage_per_order", "forecast_rm_qty", "history_start",
@@ -28,14 +29,22 @@ def material_demand_forecast(consumption: DataFrame, orders: DataFrame, horizon_
                              weeks: int = 4, history_end: Column | None = None) -> DataFrame:
     """Daily usage forecast for the ``horizon_days`` after the end of the usage history.
 
-    ``history_end`` defaults to the latest usage date (a scalar subquery, computed once).
+    ``history_end`` defaults to the latest usage date (a scalar subquery over the daily usage).
     """
+    shared_folder(consumption.sparkSession)
+    # Daily usage per outlet, material and unit: one pass over the usage table, kept as a
+    # small checkpointed table (outlets x materials x days) for the two uses below.
+    daily_usage = (consumption.select(F.trim("outlet").alias("outlet"), "raw_material", "unit",
+                                      "order_date", "rm_qty")
+                   .where(F.col("order_date").isNotNull())
+                   .groupBy("outlet", "raw_material", "unit", "order_date")
+                   .agg(F.sum("rm_qty").alias("rm_qty"))
+                   .checkpoint(eager=True))
     end = history_end if history_end is not None else \
-        consumption.select(F.max("order_date")).scalar()
+        daily_usage.select(F.max("order_date")).scalar()
     start = F.date_sub(end, 7 * weeks - 1)
 
-    usage = (consumption.where(F.col("order_date").between(start, end))
-             .select(F.trim("outlet").alias("outlet"), "raw_material", "unit", "rm_qty")
+    usage = (daily_usage.where(F.col("order_date").between(start, end))
              .groupBy("outlet", "raw_material", "unit")
              .agg(F.sum("rm_qty").cast("double").alias("window_qty")))
 
