@@ -82,3 +82,30 @@ def test_first_row_does_not_depend_on_partitioning(spark, rows, parts):
     for k, f, r in sorted(rows, key=lambda t: (t[1], t[2])):
         expected.setdefault(k, (k, f, r))
     assert one == many == sorted(expected.values(), key=key)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.permutations(["k", "v", "w"]), st.permutations(["w", "k"]),
+       st.lists(st.tuples(st.integers(0, 99), st.sampled_from(["", "a,b", 'q"t', "x"])),
+                min_size=1, max_size=8))
+def test_csv_columns_bind_by_each_files_header(spark, first_cols, second_cols, values):
+    import csv
+    import os
+    import tempfile
+
+    from outletlens.sources.csv_folder import read_csv_folder
+
+    folder = tempfile.mkdtemp(prefix="outletlens-csv-")
+    expected = set()
+    for name, cols in (("a.csv", first_cols), ("b.csv", second_cols)):
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            w = csv.writer(fh)
+            w.writerow(cols)
+            for i, (n, text) in enumerate(values):
+                record = {"k": str(n), "v": text, "w": f"{name}{i}"}
+                w.writerow([record[c] for c in cols])
+                expected.add((str(n), (text or None) if "v" in cols else None, f"{name}{i}",
+                              name, i + 2))
+    got = {(r["k"], r["v"], r["w"], os.path.basename(r["source_file"]), r["row_no"])
+           for r in read_csv_folder(spark, folder, ["k", "v", "w"]).collect()}
+    assert got == expected
