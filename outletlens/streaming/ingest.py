@@ -11,7 +11,7 @@ taken twice.  Each micro-batch goes through ``foreachBatch``:
 * ``ingest_latest_per_key`` keeps the latest row per key (order and delivery upserts).
 * ``ingest_current_stock`` keeps, per outlet and material, the rows of the latest count.
 * ``stream_running_counts`` keeps a streaming aggregation (Spark's own state store) and
-  publishes the complete result after each batch.
+  merges the groups each batch changes into a keyed result table.
 
 Empty batches write nothing.  Input files are never deleted; Spark's ``cleanSource`` option
 can archive them when wanted.
@@ -146,17 +146,30 @@ def current_stock(spark: SparkSession, state_path: str) -> DataFrame:
         F.max("snapshot_time").alias("snapshot_time"))
 
 
+PUBLISHED_BATCH = "published_batch"
+
+
 def stream_running_counts(aggregated: DataFrame, result_path: str, checkpoint: str,
+                          keys: Sequence[str], buckets: int = ST.DEFAULT_BUCKETS,
                           available_now: bool = True):
-    """Run a streaming aggregation and publish its complete result after every batch.
+    """Run a streaming aggregation and keep its current result as a keyed table.
 
     The aggregation state lives in the checkpoint, so a restart neither loses nor double
-    counts; each publication is the partition ``batch_id=<n>`` of ``result_path``.
+    counts.  In update mode each micro-batch emits only the groups it changed, with their
+    new totals; they replace the stored rows of those groups (the later batch wins), so the
+    work per batch follows the batch, not the number of groups ever seen.  A replayed
+    batch writes the same totals again.
     """
+    def resolve(rows: DataFrame) -> DataFrame:
+        return keep_last(rows, keys, [PUBLISHED_BATCH])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ST.write_batch_partition(batch, result_path, batch_id)
+        if batch.isEmpty():
+            return
+        ST.merge_keyed(batch.sparkSession, batch.withColumn(PUBLISHED_BATCH, F.lit(batch_id)),
+                       result_path, keys, resolve, buckets)
 
-    writer = (aggregated.writeStream.outputMode("complete").foreachBatch(handle)
+    writer = (aggregated.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="1 minute")
@@ -166,8 +179,6 @@ def stream_running_counts(aggregated: DataFrame, result_path: str, checkpoint: s
     return query
 
 
-def latest_publication(spark: SparkSession, result_path: str) -> DataFrame:
-    """The most recent complete result written by ``stream_running_counts``."""
-    rows = spark.read.parquet(result_path)
-    last = rows.select(F.max(ST.BATCH_COLUMN)).scalar()
-    return rows.where(F.col(ST.BATCH_COLUMN) == last).drop(ST.BATCH_COLUMN)
+def running_counts(spark: SparkSession, result_path: str) -> DataFrame:
+    """The current result kept by ``stream_running_counts``."""
+    return spark.read.parquet(result_path).drop(ST.BUCKET_COLUMN, PUBLISHED_BATCH)

@@ -123,8 +123,9 @@ def delivery_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = ST.run_folder(spark, "delivery_status_stream")
     stream = L.clean_delivery(_feed_stream(spark, folder, TB.DELIVERY_FEED))
     I.stream_running_counts(D.delivery_punctuality_daily(stream), f"{run}/result",
-                            f"{run}/checkpoint")
-    return I.latest_publication(spark, f"{run}/result")
+                            f"{run}/checkpoint", keys=["outlet", "day"])
+    return I.running_counts(spark, f"{run}/result").select(
+        "outlet", "day", "deliveries", "late", "on_time", "unknown")
 
 
 def packing_bucket_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,15 +52,6 @@ def write_batch_partition(df: DataFrame, table_path: str, batch_id: int,
     df.write.mode("overwrite").format(fmt).save(target)
 
 
-def read_batches(spark: SparkSession, table_path: str, schema_ddl: str) -> DataFrame:
-    """All committed batches of a table written with ``write_batch_partition``; an empty
-    table of ``schema_ddl`` before the first commit."""
-    table = read_parquet_if_present(spark, table_path)
-    if table is None:
-        return spark.createDataFrame([], schema_ddl)
-    return table.drop(BATCH_COLUMN)
-
-
 def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 

@@ -105,9 +105,10 @@ def test_running_counts_resume_from_checkpoint(spark, sf_dir, stream_dirs):
     for i in range(n):
         _move_in(prepared, incoming, i)
         stream = L.clean_delivery(I.file_stream(spark, incoming, schema))
-        I.stream_running_counts(D.delivery_punctuality_daily(stream), result, cp)
+        I.stream_running_counts(D.delivery_punctuality_daily(stream), result, cp,
+                                keys=["outlet", "day"], buckets=4)
     expected = D.delivery_punctuality_daily(L.clean_delivery(read_table(spark, sf_dir, "delivery_export")))
-    _same(I.latest_publication(spark, result), expected)
+    _same(I.running_counts(spark, result).select(*expected.columns), expected)
 
 
 def test_current_stock_ignores_replayed_files(spark, sf_dir, stream_dirs):
