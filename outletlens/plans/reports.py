@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from outletlens.functions import timeparts as TP
 from outletlens.plans import loads as L
 from outletlens.session import shared_folder
+from outletlens.sources import sinks
 from outletlens.operators.lookup import join_category, left_join_spreading_nulls
 from outletlens.operators.summary import load_summary, number_distinct
 
@@ -193,6 +194,29 @@ def packing_freshness(packing: DataFrame, month: str, year: int | None = None) -
     return _month_freshness(packing, month, year)
 
 
+def export_composite_item_report(report: DataFrame, folder: str, day: dt.date) -> str:
+    """Write one day's composite-item export as a single CSV with the import headers."""
+    path = f"{folder.rstrip('/')}/{sinks.report_file_name('composite_items', day, day)}"
+    sinks.write_report_csv(report, path, COMPOSITE_ITEM_HEADERS)
+    return path
+
+
+def export_composite_item_backfill(backfill: DataFrame, folder: str) -> str:
+    """Write the back-filled export as one CSV folder per order date."""
+    path = f"{folder.rstrip('/')}/composite_items_by_date"
+    sinks.write_per_date(backfill, path, "order_date")
+    return path
+
+
+def export_range_report(report: DataFrame, folder: str, prefix: str, start: dt.date,
+                        end: dt.date) -> str:
+    """Write a usage or stock report as one CSV whose name carries the two dates, with the
+    headers the purchasing sheet expects."""
+    path = f"{folder.rstrip('/')}/{sinks.report_file_name(prefix, start, end)}"
+    sinks.write_report_csv(report, path, USAGE_REPORT_HEADERS)
+    return path
+
+
 def delivery_load_summary(delivery: DataFrame) -> DataFrame:
     return load_summary(delivery, "created_at", "outlet")
 

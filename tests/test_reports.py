@@ -122,3 +122,19 @@ def test_days_of_cover(spark):
     got = [(r["outlet"], r["raw_material"], r["days_of_cover"])
            for r in ST.stock_days_of_cover(latest, forecast).collect()]
     assert got == [("Powai", "Onion", 12.0 / 3.5), ("Powai", "Salt", None), ("Vashi", "Onion", None)]
+
+
+def test_range_report_file_carries_its_dates(spark, scratch_dir):
+    stock = spark.createDataFrame(
+        [("Onion", 10.0, dt.datetime(2022, 8, 1, 22, 0), "Powai")],
+        "raw_material string, existing_stock double, snapshot_time timestamp_ntz, outlet string") \
+        .withColumn("existing_stock", F.col("existing_stock").cast("decimal(18,4)"))
+    cats = spark.createDataFrame([("Onion", "Vegetables")], "name string, category string")
+    start, end = dt.date(2022, 8, 1), dt.date(2022, 8, 2)
+    path = R.export_range_report(R.stock_report(stock, cats, start, end), scratch_dir, "stock",
+                                 start, end)
+    assert path.endswith("stock_2022-08-01_2022-08-02")
+    [part] = glob.glob(os.path.join(path, "part-*.csv"))
+    with open(part) as fh:
+        assert fh.read().splitlines() == ["Raw Materail,Existing Stock,Outlet,Category",
+                                          "Onion,10.0000,Powai,Vegetables"]
