@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from outletlens.functions import text as T
 from outletlens.functions import timeparts as TP
 from outletlens.operators.dedup import keep_first
-from outletlens.operators.lookup import outlet_lookup
+from outletlens.operators.lookup import broadcast_if_small, outlet_lookup
 
 MONEY = T.MONEY
 FIRST_DATA_SHEET_ROW = 6
@@ -254,13 +254,13 @@ def clean_orders_of_day(raw: DataFrame, day) -> DataFrame:
     """The rows of ``clean_order_summary`` whose order date is ``day``, computed cheaply.
 
     Whether an order's first row falls on ``day`` depends on all of that order's rows, but
-    only on those: the order numbers seen on ``day`` are found first (a small set that
-    adaptive execution broadcasts), then only their rows are deduplicated.  The whole
-    orders table is scanned but never shuffled.
+    only on those: the order numbers seen on ``day`` are found first and, once a bounded
+    count shows them small, broadcast; only their rows are then shuffled and deduplicated.
+    The whole orders table is scanned twice but never shuffled.
     """
     parsed = order_summary_parsed(raw)
-    numbers = parsed.where(F.col("order_date") == F.lit(day)) \
-                    .select(F.col("order_no").alias("_day_order_no")).distinct()
+    numbers = broadcast_if_small(parsed.where(F.col("order_date") == F.lit(day))
+                                 .select(F.col("order_no").alias("_day_order_no")).distinct())
     rows = parsed.join(numbers, parsed["order_no"].eqNullSafe(numbers["_day_order_no"]),
                        "left_semi")
     first = keep_first(rows, ["order_no"], ["source_file", "sheet_row"])

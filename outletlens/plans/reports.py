@@ -17,7 +17,9 @@ from outletlens.functions import timeparts as TP
 from outletlens.plans import loads as L
 from outletlens.session import shared_folder
 from outletlens.sources import sinks
-from outletlens.operators.lookup import join_category, left_join_spreading_nulls
+from outletlens.operators.lookup import (
+    broadcast_if_small, join_category, left_join_spreading_nulls,
+)
 from outletlens.operators.summary import load_summary, number_distinct
 
 # Accounting import template of the composite-item export: column name and fixed value,
@@ -85,11 +87,14 @@ def composite_item_report(orders: DataFrame, consumption: DataFrame, delivery: D
     quantities.  Rows are grouped before the labels are made, so two rows may carry equal
     labels (a null payment mode and 'online' both print as 'online').
     """
-    todays = orders.where(F.col("order_date") == F.lit(day))
-    # Only deliveries of the day's platform ids can match: a semi join against that small
-    # id set keeps the whole delivery table from being shuffled for the left join.
-    ids = todays.where(F.col("client_order_id").isNotNull()) \
-                .select(F.col("client_order_id").alias("_day_id")).distinct()
+    # One day's orders are few: once a bounded count proves it, they are broadcast, so the
+    # usage table (the largest feed) is joined where it lies instead of being shuffled.
+    todays = broadcast_if_small(orders.where(F.col("order_date") == F.lit(day)))
+    # Only deliveries of the day's platform ids can match: a broadcast semi join against
+    # that id set (once a bounded count shows it small) keeps the whole delivery table from
+    # being shuffled for the left join.
+    ids = broadcast_if_small(todays.where(F.col("client_order_id").isNotNull())
+                             .select(F.col("client_order_id").alias("_day_id")).distinct())
     deliveries = delivery.join(ids, delivery["order_id"] == ids["_day_id"], "left_semi")
     usage = _composite_usage(todays, consumption, deliveries)
     return (_composite_template(usage)
