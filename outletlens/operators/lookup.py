@@ -1,10 +1,10 @@
 """Joins against small dimensions and skew-safe left joins.
 
-A stored dimension (the outlet directory, the material categories) is broadcast only after
-a bounded count proves it small: ``limit(n + 1).count()`` reads at most ``n + 1`` rows.
-Beyond the bound the join falls back to a shuffle join.  Tables derived inside a plan (daily
-maxima, per-file banners) are joined plainly: adaptive query execution measures them once
-they are materialised and broadcasts them only when that measured size is small.
+A table is broadcast only after a bounded count proves it small: ``limit(n + 1).count()``
+reads at most ``n + 1`` rows.  Beyond the bound the join falls back to a shuffle join.
+This covers stored dimensions (the outlet directory, the material categories) and small
+derived tables whose size the data does not fix in advance (per-workbook banners, one
+day's orders).  Per-group maxima are left to adaptive execution.
 """
 
 from __future__ import annotations

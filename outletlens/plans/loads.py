@@ -23,6 +23,8 @@ from outletlens.operators.lookup import broadcast_if_small, outlet_lookup
 MONEY = T.MONEY
 FIRST_DATA_SHEET_ROW = 6
 BANNER_SHEET_ROW = 2
+# Workbooks whose banners may be broadcast to every task (about 100 bytes each).
+BANNER_BROADCAST_MAX_ROWS = 1_000_000
 
 # Columns of each raw export, in export order.
 RAW_DELIVERY_COLUMNS = [
@@ -205,10 +207,11 @@ def quarantine_packing(raw: DataFrame) -> DataFrame:
 def attach_banner_outlet(raw: DataFrame, banner_col: str) -> DataFrame:
     """Data rows of each workbook with the outlet its banner names.
 
-    The banner is the ``banner_col`` cell of sheet row 2.  Banners are one row per workbook
-    and are joined back on the file path; adaptive execution broadcasts them when the
-    measured banner table is small and otherwise splits the skewed partitions of a shuffle
-    join, so one very large workbook does not land in a single task.
+    The banner is the ``banner_col`` cell of sheet row 2.  Banners are one short row per
+    workbook: up to ``BANNER_BROADCAST_MAX_ROWS`` workbooks (checked by a bounded count of a
+    narrow scan) they are broadcast, so the data rows are labelled where they lie and never
+    shuffled.  Beyond that the join is a shuffle join whose skewed partitions adaptive
+    execution splits, so one very large workbook does not land in a single task.
     """
     # Copies of a banner row are identical, so the distinct pairs hold one banner per
     # workbook; a keys-only aggregation stays a hash aggregate.
@@ -216,6 +219,7 @@ def attach_banner_outlet(raw: DataFrame, banner_col: str) -> DataFrame:
                   .select(F.col("source_file").alias("_banner_file"),
                           F.col(banner_col).alias("_banner"))
                   .distinct())
+    banners = broadcast_if_small(banners, BANNER_BROADCAST_MAX_ROWS)
     data = raw.where(F.col("sheet_row") >= FIRST_DATA_SHEET_ROW)
     joined = data.join(banners, data["source_file"] == banners["_banner_file"], "left")
     return joined.withColumn("outlet", T.banner_outlet(F.col("_banner"))) \
