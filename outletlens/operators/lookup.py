@@ -4,7 +4,7 @@ A table is broadcast only after a bounded count proves it small: ``limit(n + 1).
 reads at most ``n + 1`` rows.  Beyond the bound the join falls back to a shuffle join.
 This covers stored dimensions (the outlet directory, the material categories) and small
 derived tables whose size the data does not fix in advance (per-workbook banners, one
-day's orders).  Per-group maxima are left to adaptive execution.
+day's orders, the latest time per outlet).
 """
 
 from __future__ import annotations
@@ -67,16 +67,18 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
     return keyed.join(right_sel, "_join_key", "left").drop("_join_key")
 
 
-def semi_join_latest(df: DataFrame, col: str | Column, partition: Sequence[str] = ()) -> DataFrame:
+def semi_join_latest(df: DataFrame, col: str | Column, partition: Sequence[str] = (),
+                     max_groups: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Rows whose ``col`` equals the greatest non-null value of ``col`` (per ``partition``).
 
     The per-partition maxima come from a partial-then-final aggregation, one row per
-    partition value.  They are joined back with a plain semi join: adaptive execution
-    measures the materialised maxima and broadcasts them when they are small, and otherwise
-    keeps a shuffle join whose skewed partitions it splits, so a very large partition value
-    is never gathered into one task.
+    partition value (one row per outlet, say).  Up to ``max_groups`` of them (a bounded
+    count) they are broadcast into a semi join, so the rows are filtered where they lie;
+    beyond that the semi join shuffles, and adaptive execution splits skewed partitions, so
+    a very large partition value is never gathered into one task.
     """
     c = F.col(col) if isinstance(col, str) else col
     tagged = df.withColumn("_latest_value", c)
     maxima = tagged.groupBy(*partition).agg(F.max("_latest_value").alias("_latest_value"))
+    maxima = broadcast_if_small(maxima, max_groups)
     return tagged.join(maxima, [*partition, "_latest_value"], "left_semi").drop("_latest_value")
