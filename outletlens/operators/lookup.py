@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outletlens.session import shared_folder
+
 # Rows a dimension may have and still be broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -27,6 +29,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a derived table once, then broadcast it if it proves small.
+
+    For a side that is itself computed from a large table (the day's order numbers, the
+    banners of all workbooks), counting it and then joining it would compute it twice.  It
+    is written once with a reliable checkpoint to the shared checkpoint folder; the bounded
+    count and the join both read that small copy.
+    """
+    shared_folder(df.sparkSession)
+    return broadcast_if_small(df.checkpoint(eager=True), max_rows)
+
+
 def outlet_lookup(df: DataFrame, id_col: str, outlets: DataFrame,
                   out_col: str = "outlet", default: str = UNKNOWN_OUTLET) -> DataFrame:
     """Name each row's outlet id from the directory; unknown or null ids get ``default``.
@@ -80,5 +94,5 @@ def semi_join_latest(df: DataFrame, col: str | Column, partition: Sequence[str]
     c = F.col(col) if isinstance(col, str) else col
     tagged = df.withColumn("_latest_value", c)
     maxima = tagged.groupBy(*partition).agg(F.max("_latest_value").alias("_latest_value"))
-    maxima = broadcast_if_small(maxima, max_groups)
+    maxima = small_side(maxima, max_groups)
     return tagged.join(maxima, [*partition, "_latest_value"], "left_semi").drop("_latest_value")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from outletlens.functions import text as T
 from outletlens.functions import timeparts as TP
 from outletlens.operators.dedup import keep_first
-from outletlens.operators.lookup import broadcast_if_small, outlet_lookup
+from outletlens.operators.lookup import outlet_lookup, small_side
 
 MONEY = T.MONEY
 FIRST_DATA_SHEET_ROW = 6
@@ -208,9 +208,9 @@ def attach_banner_outlet(raw: DataFrame, banner_col: str) -> DataFrame:
     """Data rows of each workbook with the outlet its banner names.
 
     The banner is the ``banner_col`` cell of sheet row 2.  Banners are one short row per
-    workbook: up to ``BANNER_BROADCAST_MAX_ROWS`` workbooks (checked by a bounded count of a
-    narrow scan) they are broadcast, so the data rows are labelled where they lie and never
-    shuffled.  Beyond that the join is a shuffle join whose skewed partitions adaptive
+    workbook, read by a narrow scan and materialised once; up to
+    ``BANNER_BROADCAST_MAX_ROWS`` workbooks (a bounded count) they are broadcast, so the
+    data rows are labelled where they lie and never shuffled.  Beyond that the join is a shuffle join whose skewed partitions adaptive
     execution splits, so one very large workbook does not land in a single task.
     """
     # Copies of a banner row are identical, so the distinct pairs hold one banner per
@@ -219,7 +219,7 @@ def attach_banner_outlet(raw: DataFrame, banner_col: str) -> DataFrame:
                   .select(F.col("source_file").alias("_banner_file"),
                           F.col(banner_col).alias("_banner"))
                   .distinct())
-    banners = broadcast_if_small(banners, BANNER_BROADCAST_MAX_ROWS)
+    banners = small_side(banners, BANNER_BROADCAST_MAX_ROWS)
     data = raw.where(F.col("sheet_row") >= FIRST_DATA_SHEET_ROW)
     joined = data.join(banners, data["source_file"] == banners["_banner_file"], "left")
     return joined.withColumn("outlet", T.banner_outlet(F.col("_banner"))) \
@@ -263,8 +263,8 @@ def clean_orders_of_day(raw: DataFrame, day) -> DataFrame:
     The whole orders table is scanned twice but never shuffled.
     """
     parsed = order_summary_parsed(raw)
-    numbers = broadcast_if_small(parsed.where(F.col("order_date") == F.lit(day))
-                                 .select(F.col("order_no").alias("_day_order_no")).distinct())
+    numbers = small_side(parsed.where(F.col("order_date") == F.lit(day))
+                         .select(F.col("order_no").alias("_day_order_no")).distinct())
     rows = parsed.join(numbers, parsed["order_no"].eqNullSafe(numbers["_day_order_no"]),
                        "left_semi")
     first = keep_first(rows, ["order_no"], ["source_file", "sheet_row"])

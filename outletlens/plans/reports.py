@@ -18,7 +18,7 @@ from outletlens.plans import loads as L
 from outletlens.session import shared_folder
 from outletlens.sources import sinks
 from outletlens.operators.lookup import (
-    broadcast_if_small, join_category, left_join_spreading_nulls,
+    broadcast_if_small, join_category, left_join_spreading_nulls, small_side,
 )
 from outletlens.operators.summary import load_summary, number_distinct
 
@@ -89,7 +89,7 @@ def composite_item_report(orders: DataFrame, consumption: DataFrame, delivery: D
     """
     # One day's orders are few: once a bounded count proves it, they are broadcast, so the
     # usage table (the largest feed) is joined where it lies instead of being shuffled.
-    todays = broadcast_if_small(orders.where(F.col("order_date") == F.lit(day)))
+    todays = small_side(orders.where(F.col("order_date") == F.lit(day)))
     # Only deliveries of the day's platform ids can match: a broadcast semi join against
     # that id set (once a bounded count shows it small) keeps the whole delivery table from
     # being shuffled for the left join.
