@@ -42,10 +42,12 @@ def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Header line of each listed file, read through the file system named by its URI."""
     import pyarrow.fs as pafs
 
+    from urllib.parse import quote
+
     for batch in batches:
         headers = []
         for path in batch["path"]:
-            fs, inner = pafs.FileSystem.from_uri(path)
+            fs, inner = pafs.FileSystem.from_uri(quote(path, safe=":/@"))
             with fs.open_input_stream(inner) as stream:
                 head = stream.read(65536).decode("utf-8-sig", errors="replace")
             headers.append(head.splitlines()[0] if head else "")
@@ -63,6 +65,12 @@ def _parse_header(line: str) -> list[str]:
     return next(csv.reader(io.StringIO(line))) if line else []
 
 
+def decoded_path(col) -> F.Column:
+    """A file URI as Spark's file metadata gives it (percent-encoded) turned back into the
+    path as the file system names it; a literal ``+`` stays ``+``."""
+    return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
+
+
 def _with_position(df: DataFrame, first_record: int = 2) -> DataFrame:
     """Add ``source_file``, ``row_no`` and ``file_modified`` straight after the scan.
 
@@ -84,7 +92,7 @@ def _with_position(df: DataFrame, first_record: int = 2) -> DataFrame:
     joined = meta.join(blocks.drop("_rows"), ["_path", "_block"], "inner")
     row_no = (F.col("_offset") + (F.col("_seq") - F.col("_first_seq")) + first_record).cast("int")
     return joined.select(
-        "*", F.url_decode(F.col("_path")).alias("source_file"), row_no.alias("row_no"),
+        "*", decoded_path(F.col("_path")).alias("source_file"), row_no.alias("row_no"),
         F.col("_mtime").cast("timestamp_ntz").alias("file_modified"),
     ).drop("_path", "_block", "_mtime", "_seq", "_first_seq", "_offset")
 
@@ -139,8 +147,9 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str],
     # One row per layout, already held by the Spark driver: a proven, tiny broadcast.
     layout_names = F.broadcast(spark.createDataFrame(
         [(h, n) for h, n in names.items()], "header string, _names array<string>"))
+    # The file listing names files as the file system does, like ``source_file``.
     file_layouts = headers.join(layout_names, "header").select(
-        F.url_decode("path").alias("_layout_path"), "_names")
+        F.col("path").alias("_layout_path"), "_names")
     scanned = _with_position(_scan(spark, folder, glob, cells, False, multi_line), first_record=1)
     rows = scanned.where(F.col("row_no") > 1) \
                   .join(file_layouts, F.col("source_file") == F.col("_layout_path"), "inner")

@@ -61,7 +61,7 @@ def csv_file_stream(spark: SparkSession, folder: str, columns: Sequence[str],
         ", source_file string, row_no int, file_modified timestamp"
     rows = files.select("path", "content", "modificationTime") \
                 .mapInPandas(_csv_cells(list(columns), by_name), schema)
-    return rows.select(*columns, F.url_decode("source_file").alias("source_file"), "row_no",
+    return rows.select(*columns, F.col("source_file"), "row_no",
                        F.col("file_modified").cast("timestamp_ntz").alias("file_modified"))
 
 
@@ -73,5 +73,5 @@ def workbook_file_stream(spark: SparkSession, folder: str, columns: Sequence[str
     rows = files.select("path", "content", "modificationTime").mapInPandas(
         _expand, "source_file string, sheet_row int, cells array<string>, file_modified timestamp")
     cells = [F.get(F.col("cells"), i).alias(c) for i, c in enumerate(columns)]
-    return rows.select(*cells, F.url_decode("source_file").alias("source_file"), "sheet_row",
+    return rows.select(*cells, F.col("source_file"), "sheet_row",
                        F.col("file_modified").cast("timestamp_ntz").alias("file_modified"))

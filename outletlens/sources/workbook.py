@@ -140,5 +140,5 @@ def read_workbook_folder(spark: SparkSession, folder: str, columns: Sequence[str
     rows = files.mapInPandas(
         _expand, "source_file string, sheet_row int, cells array<string>, file_modified timestamp")
     cells = [F.get(F.col("cells"), i).alias(c) for i, c in enumerate(columns)]
-    return rows.select(*cells, F.url_decode("source_file").alias("source_file"), "sheet_row",
+    return rows.select(*cells, F.col("source_file"), "sheet_row",
                        F.col("file_modified").cast("timestamp_ntz").alias("file_modified"))

@@ -252,3 +252,13 @@ def test_row_numbers_hold_across_file_splits(spark, scratch_dir):
     expected = {(k, v, "big.csv", i + 2) for i, (k, v) in enumerate(rows)}
     expected.add(("x", "w", "small.csv", 2))
     assert seen == expected
+
+
+def test_file_names_with_spaces_and_plus_signs(spark, scratch_dir):
+    # File names made up for the test: a space and a plus sign must survive the round trip.
+    _write_csv(os.path.join(scratch_dir, "a b.csv"), ["k", "v"], [("1", "multi\nline"), ("2", "x")])
+    _write_csv(os.path.join(scratch_dir, "c+d.csv"), ["v", "k"], [("y", "3")])
+    got = sorted((os.path.basename(r["source_file"]), r["row_no"], r["k"], r["v"])
+                 for r in read_csv_folder(spark, scratch_dir, ["k", "v"]).collect())
+    assert got == [("a b.csv", 2, "1", "multi\nline"), ("a b.csv", 3, "2", "x"),
+                   ("c+d.csv", 2, "3", "y")]
