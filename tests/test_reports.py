@@ -138,3 +138,16 @@ def test_range_report_file_carries_its_dates(spark, scratch_dir):
     with open(part) as fh:
         assert fh.read().splitlines() == ["Raw Materail,Existing Stock,Outlet,Category",
                                           "Onion,10.0000,Powai,Vegetables"]
+
+
+def test_file_sinks_do_not_replace_existing_paths(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    df = spark.createDataFrame([("a", 1)], "k string, n int")
+    path = os.path.join(scratch_dir, "copy")
+    sinks.write_clean_copy(df, path)
+    with pytest.raises(AnalysisException):
+        sinks.write_clean_copy(df, path)
+    sinks.write_clean_copy(df, path, mode="overwrite")
+    assert spark.read.csv(path, header=True).count() == 1
