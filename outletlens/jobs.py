@@ -42,22 +42,27 @@ def _sql_date(d: dt.date) -> str:
 # ---------------------------------------------------------------- loads
 
 def delivery_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery exports to the typed delivery table: one row per input row, none removed."""
     return Feeds(spark, folder).delivery
 
 
 def packing_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Kitchen timing exports to the packing table."""
     return Feeds(spark, folder).packing
 
 
 def order_summary_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-summary workbooks to the orders table: one row per order number."""
     return Feeds(spark, folder).orders
 
 
 def consumption_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-wise usage workbooks to the consumption table."""
     return Feeds(spark, folder).consumption
 
 
 def stock_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Closing-stock uploads to the stock table: one row per counted, non-zero stock line."""
     return Feeds(spark, folder).stock
 
 
@@ -71,60 +76,75 @@ STOCK_LOAD_SQL = L.CLEAN_STOCK_SQL
 # ---------------------------------------------------------------- standing reports
 
 def composite_item_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One day's material usage per outlet, sales channel and payment mode, in the accounting
+    import template, sorted by material.
+    """
     f = Feeds(spark, folder)
     orders = L.clean_orders_of_day(f.raw(TB.ORDER_FEED), REPORT_DAY)
     return R.composite_item_report(orders, f.consumption, f.delivery, REPORT_DAY)
 
 
 def composite_item_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The composite-item export for every order date at once, sorted by date and material."""
     f = Feeds(spark, folder)
     return R.composite_item_backfill(f.orders, f.consumption, f.delivery).drop("order_date")
 
 
 def consumption_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage per material, outlet and category between two dates, both included."""
     f = Feeds(spark, folder)
     return R.consumption_report(f.consumption, f.categories, USAGE_START, USAGE_END)
 
 
 def stock_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock per material, outlet and category, summed over every count between two days."""
     f = Feeds(spark, folder)
     return R.stock_report(f.stock, f.categories, STOCK_START, STOCK_END)
 
 
 def order_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest loaded order date and the outlets with orders on it, numbered by name."""
     return R.order_freshness(Feeds(spark, folder).orders)
 
 
 def consumption_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest usage date and the (trimmed) outlets with usage rows on it."""
     return R.consumption_freshness(Feeds(spark, folder).consumption)
 
 
 def delivery_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest delivery day within a month (of one year, or of all years) and its outlets."""
     return R.delivery_freshness(Feeds(spark, folder).delivery, FRESHNESS_MONTH)
 
 
 def packing_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest packing day within a month and the outlets with packing records on it."""
     return R.packing_freshness(Feeds(spark, folder).packing, PACKING_FRESHNESS_MONTH,
                                PACKING_FRESHNESS_YEAR)
 
 
 def delivery_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates, rows per outlet and total rows of the loaded delivery table."""
     return R.delivery_load_summary(Feeds(spark, folder).delivery)
 
 
 def packing_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates, rows per outlet and total rows of the loaded packing table."""
     return R.packing_load_summary(Feeds(spark, folder).packing)
 
 
 def order_summary_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates, rows per outlet and total rows of the loaded order summary table."""
     return R.order_summary_load_summary(Feeds(spark, folder).orders)
 
 
 def consumption_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates, rows per outlet and total rows of the loaded consumption table."""
     return R.consumption_load_summary(Feeds(spark, folder).consumption)
 
 
 def stock_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates, rows per outlet and total rows of the loaded stock table."""
     return R.stock_load_summary(Feeds(spark, folder).stock)
 
 
@@ -150,51 +170,65 @@ STOCK_LOAD_SUMMARY_SQL = R.STOCK_LOAD_SUMMARY_SQL
 # ---------------------------------------------------------------- deliveries
 
 def delivery_punctuality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Late, on-time and unknown deliveries per trimmed outlet and day of order creation."""
     return D.delivery_punctuality_daily(Feeds(spark, folder).delivery)
 
 
 def delivery_stage_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and mean of each stage gap per trimmed outlet and month of creation."""
     return D.delivery_stage_times(Feeds(spark, folder).delivery)
 
 
 def delivery_agent_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries, late deliveries and mean in-range ride seconds per agent and day."""
     return D.delivery_agent_daily(Feeds(spark, folder).delivery)
 
 
 def delivery_late_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Late share per sales channel and month; deliveries without an order have no channel."""
     f = Feeds(spark, folder)
     return D.delivery_late_by_channel(f.delivery, f.orders)
 
 
 def payment_mode_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries and billed total per outlet, month and normalised payment mode."""
     return D.payment_mode_mix(Feeds(spark, folder).delivery)
 
 
 def coupon_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Uses, discount and billed total per coupon code (trimmed, case kept) and month."""
     return D.coupon_usage(Feeds(spark, folder).delivery)
 
 
 def cancelled_deliveries_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancelled deliveries (a cancel time is set) per outlet and month, with stated reasons."""
     return D.cancelled_deliveries_monthly(Feeds(spark, folder).delivery)
 
 
 def delivery_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries and late deliveries per outlet, weekday (1 = Monday) and hour of creation."""
     return D.delivery_hourly_load(Feeds(spark, folder).delivery)
 
 
 def delivery_gap_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loaded row, the four clock-style gaps as signed seconds with whole days kept."""
     return D.delivery_gap_seconds(Feeds(spark, folder).delivery)
 
 
 def duplicate_delivery_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids exported in more than one row, with how many distinct versions and files."""
     return D.duplicate_delivery_rows(Feeds(spark, folder).raw(TB.DELIVERY_FEED))
 
 
 def approx_ride_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact count and approximate median and 90th percentile of ride seconds (0 to < 1 day)
+    per trimmed outlet and month.
+    """
     return K.approx_ride_time_quantiles(Feeds(spark, folder).delivery)
 
 
 def delivery_platform_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time share and mean true lateness per delivery platform and week of creation."""
     return D.delivery_platform_weekly(Feeds(spark, folder).delivery)
 
 
@@ -214,27 +248,33 @@ DUPLICATE_DELIVERY_ROWS_SQL = D.DUPLICATE_DELIVERY_ROWS_SQL
 # ---------------------------------------------------------------- kitchen
 
 def packing_bucket_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Packed orders per outlet and ten-minute packing-time bucket."""
     return K.packing_bucket_histogram(Feeds(spark, folder).packing)
 
 
 def packing_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and true (unwrapped) packing seconds per outlet and day of acceptance."""
     return K.packing_daily_stats(Feeds(spark, folder).packing)
 
 
 def packing_slow_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders in the top bucket (over three hours once wrapped, so ready-before-accepted too)."""
     return K.packing_slow_orders(Feeds(spark, folder).packing)
 
 
 def unknown_outlet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw kitchen and stock rows whose outlet id is null or missing from the directory."""
     f = Feeds(spark, folder)
     return K.unknown_outlet_rows(f.raw(TB.PACKING_FEED), f.raw(TB.STOCK_FEED), f.outlets)
 
 
 def packing_rows_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Kitchen rows the packing load does not keep: 'repeat' or 'missing time'."""
     return K.packing_rows_dropped(Feeds(spark, folder).raw(TB.PACKING_FEED))
 
 
 def approx_packing_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact order count and approximate median and 90th percentile of true packing seconds."""
     return K.approx_packing_time_quantiles(Feeds(spark, folder).packing)
 
 
@@ -248,47 +288,57 @@ PACKING_ROWS_DROPPED_SQL = K.PACKING_ROWS_DROPPED_SQL
 # ---------------------------------------------------------------- orders and usage
 
 def order_channel_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, order value, discount and cancellations per outlet, day and sales channel."""
     return S.order_channel_mix_daily(Feeds(spark, folder).orders)
 
 
 def order_status_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per outlet, day and order status (null its own group)."""
     return S.order_status_daily(Feeds(spark, folder).orders)
 
 
 def order_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and order value per outlet, weekday (1 = Monday) and hour of creation."""
     return S.order_hourly_profile(Feeds(spark, folder).orders)
 
 
 def dish_orders_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders containing each dish per trimmed outlet and day."""
     return S.dish_orders_daily(Feeds(spark, folder).consumption)
 
 
 def consumption_daily_material(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage and row count per trimmed outlet, day, material and unit."""
     return S.consumption_daily_material(Feeds(spark, folder).consumption)
 
 
 def consumption_by_category_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage per trimmed outlet, day, material category and unit."""
     f = Feeds(spark, folder)
     return S.consumption_by_category_daily(f.consumption, f.categories)
 
 
 def top_materials_by_outlet(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` most used materials per trimmed outlet between two dates (both included)."""
     return S.top_materials_by_outlet(Feeds(spark, folder).consumption, USAGE_START, USAGE_END,
                                      TOP_K)
 
 
 def uncategorised_materials(spark: SparkSession, folder: str) -> DataFrame:
+    """Materials of the usage and stock tables with no exact category name, and their rows."""
     f = Feeds(spark, folder)
     return S.uncategorised_materials(f.consumption, f.stock, f.categories)
 
 
 def material_unit_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Materials reported in two or more units across usage and stock, with the units sorted."""
     f = Feeds(spark, folder)
     stock = L.clean_stock(f.raw(TB.STOCK_FEED), f.outlets, keep_unit=True)
     return S.material_unit_conflicts(f.consumption, stock)
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customer phones per outlet and month, from a mergeable sketch."""
     f = Feeds(spark, folder)
     return S.approx_distinct_customers(S.orders_with_phone(f.raw(TB.ORDER_FEED)))
 
@@ -309,10 +359,12 @@ MATERIAL_UNIT_CONFLICTS_SQL = S.MATERIAL_UNIT_CONFLICTS_SQL
 # ---------------------------------------------------------------- stock
 
 def stock_latest_by_outlet(spark: SparkSession, folder: str) -> DataFrame:
+    """Each outlet's most recent count, per material (rows sharing that minute add up)."""
     return ST.stock_latest_by_outlet(Feeds(spark, folder).stock)
 
 
 def stock_negative_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts recorded below zero, for correction."""
     return ST.stock_negative_rows(Feeds(spark, folder).stock)
 
 
@@ -338,46 +390,58 @@ def _raw_feeds(f: Feeds) -> dict[str, DataFrame]:
 
 
 def order_consumption_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Order numbers found in only one of the orders and usage tables, with that side's date
+    (the earliest usage date on the usage side).
+    """
     f = Feeds(spark, folder)
     return Q.order_consumption_reconciliation(f.orders, f.consumption)
 
 
 def delivery_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery ids with no order, and platform ids of delivery orders with no delivery row."""
     f = Feeds(spark, folder)
     return Q.delivery_order_reconciliation(f.delivery, f.orders)
 
 
 def order_duplicates_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows that first-row deduplication sets aside, with the file of the kept row."""
     return Q.order_duplicates_dropped(Feeds(spark, folder).raw(TB.ORDER_FEED))
 
 
 def consumption_rows_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage rows the consumption load discards, counted per workbook and reason."""
     return Q.consumption_rows_dropped(Feeds(spark, folder).raw(TB.CONSUMPTION_FEED))
 
 
 def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows exported one or more days after their business date, per feed and delay."""
     return Q.late_arriving_rows(_raw_feeds(Feeds(spark, folder)))
 
 
 def export_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per exported file: feed, data rows, modification time and business dates."""
     return Q.export_file_inventory(_raw_feeds(Feeds(spark, folder)))
 
 
 def parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows of every feed with non-empty cells that fail to parse, and which cells."""
     return Q.parse_failures(_raw_feeds(Feeds(spark, folder)))
 
 
 def outlet_freshness_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest business date and row count per feed and trimmed outlet."""
     f = Feeds(spark, folder)
     return Q.outlet_freshness_matrix(f.orders, f.consumption, f.delivery, f.packing, f.stock)
 
 
 def missing_outlet_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between the first and last order date on which a directory outlet has no orders."""
     f = Feeds(spark, folder)
     return Q.missing_outlet_days(f.orders, f.outlets)
 
 
 def outlet_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per trimmed outlet and day present in any feed."""
     f = Feeds(spark, folder)
     return SC.outlet_daily_kpis(f.orders, f.delivery, f.packing, f.consumption)
 
