@@ -197,6 +197,7 @@ def clean_packing(raw: DataFrame, outlets: DataFrame) -> DataFrame:
 
 
 def quarantine_packing(raw: DataFrame) -> DataFrame:
+    """Kitchen rows whose non-empty accepted or ready time is not a 'd MMM yyyy HH:mm:ss' time."""
     checks = [(c, TP.parse_timestamp(F.col(c), TP.DAY_MONTH_NAME_TIMESTAMP))
               for c in ("accepted_time", "mark_ready_time")]
     return _quarantine(raw, checks, ["source_file", "row_no"])
@@ -272,6 +273,7 @@ def clean_orders_of_day(raw: DataFrame, day) -> DataFrame:
 
 
 def quarantine_order_summary(raw: DataFrame) -> DataFrame:
+    """Order data rows whose amounts or creation time are present but do not parse."""
     data = raw.where(F.col("sheet_row") >= FIRST_DATA_SHEET_ROW)
     checks = [(c, T.to_decimal(F.col(c))) for c in ORDER_MONEY]
     checks.append(("created", TP.parse_timestamp(F.col("created"))))
@@ -309,6 +311,7 @@ def clean_consumption(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_consumption(raw: DataFrame) -> DataFrame:
+    """Usage data rows whose quantities, date or price are present but do not parse."""
     data = raw.where(F.col("sheet_row") >= FIRST_DATA_SHEET_ROW)
     checks = [("item_qty", T.to_decimal(F.col("item_qty"))),
               ("rm_qty", T.to_decimal(F.col("rm_qty"))),
