@@ -262,3 +262,26 @@ def test_file_names_with_spaces_and_plus_signs(spark, scratch_dir):
                  for r in read_csv_folder(spark, scratch_dir, ["k", "v"]).collect())
     assert got == [("a b.csv", 2, "1", "multi\nline"), ("a b.csv", 3, "2", "x"),
                    ("c+d.csv", 2, "3", "y")]
+
+
+def test_workbook_shared_strings_and_booleans(tmp_path):
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    path = tmp_path / "shared.xlsx"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml",
+                   f'<workbook {ns} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+                   '<sheets><sheet name="S" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId7" Target="/xl/worksheets/first.xml" Type="ws"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml",
+                   f'<sst {ns}><si><t>Brand (Powai)</t></si><si><r><t>Rich </t></r><r><t>text</t></r></si></sst>')
+        z.writestr("xl/worksheets/first.xml",
+                   f'<worksheet {ns}><sheetData>'
+                   '<row r="2"><c r="B2" t="s"><v>0</v></c></row>'
+                   '<row r="6"><c r="A6" t="s"><v>1</v></c><c r="C6" t="b"><v>1</v></c>'
+                   '<c r="D6" t="str"><v>=x</v></c><c r="E6"><v>1.5E3</v></c></row>'
+                   '</sheetData></worksheet>')
+    assert workbook_rows(path.read_bytes()) == [
+        (2, [None, "Brand (Powai)"]),
+        (6, ["Rich text", None, "TRUE", "=x", "1.5E3"])]
