@@ -285,3 +285,15 @@ def test_workbook_shared_strings_and_booleans(tmp_path):
     assert workbook_rows(path.read_bytes()) == [
         (2, [None, "Brand (Powai)"]),
         (6, ["Rich text", None, "TRUE", "=x", "1.5E3"])]
+
+
+def test_export_headers_become_column_names():
+    from outletlens.sources.csv_folder import snake_case
+
+    headers = ["Order id", "Distance(m)", "Started preapring at", "Delivery Agent", "Order ID",
+               "Restaurant ID", "Mark Ready Time", " Store name "]
+    assert [snake_case(h) for h in headers] == [
+        "order_id", "distance_m", "started_preapring_at", "delivery_agent", "order_id",
+        "restaurant_id", "mark_ready_time", "store_name"]
+    assert all(c in L.RAW_DELIVERY_COLUMNS + L.RAW_PACKING_COLUMNS
+               for c in (snake_case(h) for h in headers))
