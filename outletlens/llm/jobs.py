@@ -12,6 +12,7 @@ from outletlens.llm.contamination import find_contamination
 from outletlens.llm.corpus import read_table
 from outletlens.llm.line_quality import judge_quality
 from outletlens.llm.mixing import mix_sources
+from outletlens.llm.near_dedup import near_duplicates
 from outletlens.llm.toxicity import score_toxicity
 from outletlens.llm.url_rules import judge_urls
 
@@ -55,3 +56,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"),
                             ~held_out(F.col("doc_id")))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates it belongs to."""
+    return near_duplicates(read_table(spark, folder, "documents"))

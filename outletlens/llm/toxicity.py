@@ -109,7 +109,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: F.Column | No
     marked = marked.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(8))
-    labelled = stored(docs.select("doc_id", "text").join(marked, "doc_id").withColumn("part", part))
+    labelled = stored(docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").withColumn("part", part))
     learned = learn_terms(labelled.where("part < 4"))
     described = stored(map_texts(docs, {"doc_id": F.col("doc_id")}, feature_maker(learned),
                                  f"doc_id {dict(docs.dtypes)['doc_id']}, features array<double>"))
