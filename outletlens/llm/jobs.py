@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from outletlens.llm.contamination import find_contamination
 from outletlens.llm.corpus import read_table
+from outletlens.llm.line_dedup import drop_repeated_lines
 from outletlens.llm.line_quality import judge_quality
 from outletlens.llm.mixing import mix_sources
 from outletlens.llm.near_dedup import near_duplicates
@@ -61,3 +62,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without lines that repeat an earlier document's or its own."""
+    docs = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "removed_lines", "text")
