@@ -1,4 +1,4 @@
-"""From raw documents to a training mix: toxicity, contamination, then source weights.
+"""From raw documents to a training mix: toxic texts, repeated lines, near copies and test questions go, then sources are weighed.
 
 Each stage is a function ``(spark, docs, folder) -> DataFrame`` over all documents that the
 stage before it kept, written as Parquet in between.
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from outletlens.llm.contamination import find_contamination
 from outletlens.llm.corpus import read_table, stored
+from outletlens.llm.line_dedup import drop_repeated_lines
 from outletlens.llm.mixing import mix_sources
+from outletlens.llm.near_dedup import near_duplicates
 from outletlens.llm.toxicity import score_toxicity
 
 
@@ -21,6 +23,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
+def drop_line_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without lines that repeat earlier ones; those with nothing else go."""
+    left = drop_repeated_lines(docs).where("removed_lines = 0 or trim(text) != ''")
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    others = near_duplicates(docs).where("not kept")
+    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not taken from benchmark items to a notable part."""
     found = find_contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated")
@@ -35,6 +49,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
+    ("line deduplication", drop_line_repeats),
+    ("near-duplicate removal", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
     ("mixing sources", mix),
 ]
