@@ -14,6 +14,8 @@ from outletlens.llm.line_dedup import drop_repeated_lines
 from outletlens.llm.line_quality import judge_quality
 from outletlens.llm.mixing import mix_sources
 from outletlens.llm.near_dedup import near_duplicates
+from outletlens.llm.perplexity import judge_perplexity
+from outletlens.llm.privacy import PATTERNS, find_personal_data, span_list
 from outletlens.llm.toxicity import score_toxicity
 from outletlens.llm.url_rules import judge_urls
 
@@ -68,3 +70,18 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without lines that repeat an earlier document's or its own."""
     docs = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "removed_lines", "text")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """How much personal data of each kind every document holds, and where."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(span_list("base"), 256).alias("base_sha256"),
+                        span_list("spans").alias("spans"))
+
+
+def perplexity_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document judged by how well documents labelled as good predict it."""
+    trusted = read_table(spark, folder, "labels").where("quality = 1")
+    return judge_perplexity(read_table(spark, folder, "documents"), trusted)

@@ -89,13 +89,14 @@ def _sharing(classes: DataFrame, least: float) -> DataFrame:
     return stored(classes.join(enough.select("node"), "node", "left_semi"))
 
 
-def _met(dealt: DataFrame, least: float) -> DataFrame:
-    """Pairs (``a``, ``b``) of different components that meet in a cell and whose sizes allow a link."""
-    other = dealt.select("hash", "cell", F.col("node").alias("b"), F.col("n").alias("n_b"),
-                         F.col("component").alias("component_b"))
-    return dealt.withColumnRenamed("node", "a").join(other, ["hash", "cell"]).where(
-        (F.col("a") < F.col("b")) & (F.col("component") != F.col("component_b"))
-        & (F.least("n", "n_b") >= least * F.greatest("n", "n_b"))).select("a", "b").distinct()
+def _met(dealt: DataFrame, least: float, deal: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of each cell's members with one of them, another for every list and deal."""
+    chosen = dealt.groupBy("hash", "cell").agg(F.min(F.struct(
+        F.xxhash64("hash", "node", F.lit(deal), F.lit("first")).alias("order"), "node", "n", "component")).alias("first"))
+    return dealt.join(chosen, ["hash", "cell"]).where(
+        (F.col("component") != F.col("first.component"))
+        & (F.least("n", "first.n") >= least * F.greatest("n", "first.n"))).select(
+        F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -158,7 +159,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.75) -> DataFrame:
         ).where("low != high").select("hash", "length")
         dealt = placed.join(open_lists, "hash").withColumn("cell", F.pmod(
             F.xxhash64("node", "hash", F.lit(deal)), F.ceil(F.col("length") / CELL))).drop("length")
-        pairs = _met(dealt, least).join(sketched("a"), "a").join(sketched("b"), "b").select(
+        pairs = _met(dealt, least, deal).join(sketched("a"), "a").join(sketched("b"), "b").select(
             "a", "b", estimate("sketch_a", "sketch_b").alias("similarity")).where(
             F.col("similarity") >= least - ESTIMATE_MARGIN)
         new = _confirmed(_best(stored(pairs), BEST), texts, least)
