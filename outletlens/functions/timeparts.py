@@ -72,9 +72,13 @@ def parse_timestamp(text, pattern: str = ISO_TIMESTAMP) -> Column:
 
 
 def parse_date(text) -> Column:
-    """Parse ``yyyy-MM-dd`` text into a date; anything else gives null."""
+    """Parse ``yyyy-MM-dd`` text, or the date of ``yyyy-MM-dd HH:mm:ss``; all else gives null.
+
+    Workbooks with real date cells hold the second form.
+    """
     text = _as_col(text)
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, ISO_DATE))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"),
+                  F.try_to_date(F.substring(text, 1, 10), ISO_DATE))
 
 
 def truncate_to_minute(ts) -> Column:
@@ -85,8 +89,11 @@ def truncate_to_minute(ts) -> Column:
 
 
 def gap_seconds(start, end) -> Column:
-    """Signed whole seconds from ``start`` to ``end``; null when either is null."""
-    return F.timestamp_diff("SECOND", _as_col(start), _as_col(end))
+    """Signed whole seconds from ``start`` to ``end``; null when either is null.
+
+    Subtracting zoneless timestamps keeps the session's clock changes out of the gap.
+    """
+    return (_as_col(end) - _as_col(start)).cast("interval second").cast("bigint")
 
 
 def _clock_units(x: Column) -> Column:

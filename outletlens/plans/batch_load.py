@@ -18,6 +18,7 @@ Input files are never deleted.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -82,7 +83,7 @@ def run_load(spark: SparkSession, feed: str, folder: str, table_path: str,
     raw = read_export_folder(spark, feed, folder)
     if raw.isEmpty():
         return LoadResult(feed, None, 0, 0, None, None)
-    load_id = load_id or dt.datetime.now().strftime("%Y%m%d%H%M%S")
+    load_id = load_id or f"{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     clean = spec.clean(raw, outlets) if spec.needs_outlets else spec.clean(raw)
     partition = sinks.append_table(clean, table_path, load_id)
     loaded = spark.read.parquet(partition)

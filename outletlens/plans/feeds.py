@@ -27,11 +27,11 @@ class Feeds:
 
     @cached_property
     def outlets(self) -> DataFrame:
-        return TB.read_table(self.spark, self.folder, TB.OUTLET_DIRECTORY, min_partitions=1)
+        return TB.read_table(self.spark, self.folder, TB.OUTLET_DIRECTORY)
 
     @cached_property
     def categories(self) -> DataFrame:
-        return TB.read_table(self.spark, self.folder, TB.MATERIAL_CATEGORY, min_partitions=1)
+        return TB.read_table(self.spark, self.folder, TB.MATERIAL_CATEGORY)
 
     @cached_property
     def delivery(self) -> DataFrame:

@@ -47,9 +47,6 @@ COMPOSITE_ITEM_HEADERS = [
 COMPOSITE_ITEM_COLUMNS = (["composite_item_name"] + [n for n, _ in COMPOSITE_ITEM_TEMPLATE]
                           + ["mapped_items", "mapped_quantity", "outlet"])
 
-# Headers of the usage and stock report files, as the purchasing sheet has always had them.
-USAGE_REPORT_HEADERS = ["Raw Materail", "Existing Stock", "Outlet", "Category"]
-
 DEFAULT_PAYMENT_LABEL = "online"
 
 
@@ -202,23 +199,25 @@ def packing_freshness(packing: DataFrame, month: str, year: int | None = None) -
 def export_composite_item_report(report: DataFrame, folder: str, day: dt.date) -> str:
     """Write one day's composite-item export as a single CSV with the import headers."""
     path = f"{folder.rstrip('/')}/{sinks.report_file_name('composite_items', day, day)}"
-    sinks.write_report_csv(report, path, COMPOSITE_ITEM_HEADERS)
+    sinks.write_report_csv(report, path, COMPOSITE_ITEM_HEADERS, sort_by=["mapped_items"])
     return path
 
 
 def export_composite_item_backfill(backfill: DataFrame, folder: str) -> str:
     """Write the back-filled export as one CSV folder per order date."""
     path = f"{folder.rstrip('/')}/composite_items_by_date"
-    sinks.write_per_date(backfill, path, "order_date")
+    sinks.write_per_date(backfill, path, "order_date", headers=COMPOSITE_ITEM_HEADERS,
+                         sort_by=["mapped_items"])
     return path
 
 
 def export_range_report(report: DataFrame, folder: str, prefix: str, start: dt.date,
-                        end: dt.date) -> str:
+                        end: dt.date, sort_by: tuple[str, ...] = ("raw_material", "outlet")) -> str:
     """Write a usage or stock report as one CSV whose name carries the two dates, with the
-    headers the purchasing sheet expects."""
+    report's own column names as headers."""
     path = f"{folder.rstrip('/')}/{sinks.report_file_name(prefix, start, end)}"
-    sinks.write_report_csv(report, path, USAGE_REPORT_HEADERS)
+    headers = [c.replace("_", " ").title() for c in report.columns]
+    sinks.write_report_csv(report, path, headers, sort_by=sort_by)
     return path
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CSV_OPTIONS = {"header": "true", "emptyValue": "", "escape": '"', "quoteAll": "false",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -33,19 +34,29 @@ def write_clean_copy(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+def _sorted(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in columns]) if columns else df
+
+
 def write_report_csv(df: DataFrame, path: str, headers: Sequence[str] | None = None,
-                     mode: str = "errorifexists") -> None:
-    """Write ``df`` to ``path`` as one CSV file, keeping its sort order.
+                     mode: str = "errorifexists", sort_by: Sequence[str] = ()) -> None:
+    """Write ``df`` to ``path`` as one CSV file, sorted by ``sort_by``."""
+    out = _sorted(df.repartition(1), sort_by)
+    out = out.toDF(*headers) if headers is not None else out
+    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
-    ``coalesce(1)`` concatenates the sorted partitions in order without another shuffle.
-    """
-    out = df.toDF(*headers) if headers is not None else df
-    out.coalesce(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
+def write_per_date(df: DataFrame, path: str, date_col: str, mode: str = "errorifexists",
+                   headers: Sequence[str] | None = None, sort_by: Sequence[str] = ()) -> None:
+    """One CSV file per value of ``date_col`` under ``path`` (``<date_col>=<value>``).
 
-def write_per_date(df: DataFrame, path: str, date_col: str, mode: str = "errorifexists") -> None:
-    """One CSV folder per value of ``date_col`` under ``path`` (``<date_col>=<value>``)."""
-    df.repartition(date_col).write.mode(mode).partitionBy(date_col) \
+    Each file is sorted by ``sort_by``; ``headers`` name its columns, ``date_col`` left out.
+    """
+    out = _sorted(df.repartition(date_col), [date_col, *sort_by])
+    if headers is not None:
+        names = iter(headers)
+        out = out.toDF(*[c if c == date_col else next(names) for c in out.columns])
+    out.write.mode(mode).partitionBy(date_col) \
       .options(**CSV_OPTIONS).csv(path)
 
 

@@ -23,12 +23,18 @@ from outletlens.streaming import storage as ST
 
 
 def _feed_stream(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    schema = TB.read_table(spark, folder, feed, min_partitions=1).schema
+    """The feed's files as a stream, whether its table is one file or a folder of part files."""
+    path = TB.table_path(folder, feed)
+    schema = TB.read_table(spark, folder, feed).schema
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(place).isDirectory():
+        return I.file_stream(spark, path, schema, "parquet")
     return I.file_stream(spark, folder, schema, "parquet", file_glob=f"{feed}.parquet")
 
 
 def _outlets(spark: SparkSession, folder: str) -> DataFrame:
-    return TB.read_table(spark, folder, TB.OUTLET_DIRECTORY, min_partitions=1)
+    return TB.read_table(spark, folder, TB.OUTLET_DIRECTORY)
 
 
 def _summary_writer(run: str, date_col: str):

@@ -63,7 +63,7 @@ def test_report_file_is_one_sorted_csv(spark, scratch_dir):
     usage = _usage(spark, [(str(i), "Powai", f"M{i % 7}", 1.0) for i in range(30)])
     report = R.composite_item_report(orders, usage, _deliveries(spark, []), DAY)
     path = os.path.join(scratch_dir, sinks.report_file_name("bom", DAY, DAY))
-    sinks.write_report_csv(report, path, R.COMPOSITE_ITEM_HEADERS)
+    sinks.write_report_csv(report, path, R.COMPOSITE_ITEM_HEADERS, sort_by=["mapped_items"])
     files = glob.glob(os.path.join(path, "part-*.csv"))
     assert len(files) == 1
     with open(files[0]) as fh:
@@ -83,6 +83,20 @@ def test_backfill_writes_one_folder_per_date(spark, scratch_dir):
         ["order_date=2022-08-05", "order_date=2022-08-06"]
 
 
+def test_backfill_files_equal_the_daily_reports(spark, scratch_dir):
+    days = [DAY, DAY + dt.timedelta(days=1)]
+    orders = _orders(spark, [(str(i), f"C{i}", days[i % 2], "Zomato") for i in range(40)])
+    usage = _usage(spark, [(str(i), "Powai", f"M{i * 7 % 11}", 1.0) for i in range(40)])
+    none = _deliveries(spark, [])
+    folder = R.export_composite_item_backfill(R.composite_item_backfill(orders, usage, none), scratch_dir)
+    for day in days:
+        daily = R.export_composite_item_report(
+            R.composite_item_report(orders, usage, none, day), scratch_dir, day)
+        [one], [other] = (glob.glob(os.path.join(p, "part-*.csv")) for p in (f"{folder}/order_date={day}", daily))
+        with open(one) as a, open(other) as b:
+            assert a.read() == b.read()
+
+
 def test_stock_report_adds_snapshots(spark):
     stock = spark.createDataFrame(
         [("Onion", 10.0, dt.datetime(2022, 8, 1, 22, 0), "Powai"),
@@ -136,7 +150,7 @@ def test_range_report_file_carries_its_dates(spark, scratch_dir):
     assert path.endswith("stock_2022-08-01_2022-08-02")
     [part] = glob.glob(os.path.join(path, "part-*.csv"))
     with open(part) as fh:
-        assert fh.read().splitlines() == ["Raw Materail,Existing Stock,Outlet,Category",
+        assert fh.read().splitlines() == ["Raw Material,Existing Stock,Outlet,Category",
                                           "Onion,10.0000,Powai,Vegetables"]
 
 
