@@ -19,12 +19,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")))
+        step = both.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
         jump = stored(step.join(step.select(F.col("a").alias("to"), F.col("to").alias("beyond")), "to")
                       .select(F.col("a").alias("from"), "beyond"))
         moved = (edges.join(jump, F.col("a") == F.col("from")).select(F.col("beyond").alias("a"), "b")
                  .join(jump, F.col("b") == F.col("from")).select("a", F.col("beyond").alias("b")))
         edges = stored(moved.where("a != b").distinct())
-        labels = stored(labels.join(jump, F.col("component") == F.col("from"), "left").select(
-            "node", F.coalesce("beyond", "component").alias("component")))
-    return labels
+        labels = labels.join(jump, F.col("component") == F.col("from"), "left").select(
+            "node", F.coalesce("beyond", "component").alias("component"))
+    return stored(labels)

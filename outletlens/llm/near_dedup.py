@@ -9,7 +9,7 @@ Long lists do not become all their pairs.  A similar pair shares many retained h
 classes that share few with anyone leave first (common passages mostly end here).  The rest is
 listed under runs of three neighbouring retained hashes, which similar pairs have in common but
 others rarely.  Lists are dealt into small cells, another deal for each run, which links large
-groups of copies after few comparisons; deals go on between components until one finds no new link.
+groups of copies after few comparisons; deals go on between components until they find no new link.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ LEAST_SHARED = 9
 # 10^8 pairs, and never if they are all there are.  Only sets of up to 8 may need runs of two.
 SMALL = 8
 CELL = 8
-# A document's likeliest pairs, read in full after each deal.
+# Deals made at once when the first has linked most copies: few lists are still open then.
+LATER_DEALS = 4
+# A document's likeliest pairs, read in full after each round of deals.
 BEST = 4
 # Estimates are off by 0.054 on average; one in 10^6 is off by more than this.
 ESTIMATE_MARGIN = 0.25
@@ -89,19 +91,27 @@ def _sharing(classes: DataFrame, least: float) -> DataFrame:
     return stored(classes.join(enough.select("node"), "node", "left_semi"))
 
 
-def _met(dealt: DataFrame, least: float, deal: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of each cell's members with one of them, another for every list and deal."""
-    chosen = dealt.groupBy("hash", "cell").agg(F.min(F.struct(
-        F.xxhash64("hash", "node", F.lit(deal), F.lit("first")).alias("order"), "node", "n", "component")).alias("first"))
-    return dealt.join(chosen, ["hash", "cell"]).where(
+def _met(placed: DataFrame, least: float, deals: range) -> DataFrame:
+    """Pairs (``a``, ``b``) that meet when lists are dealt into cells: each cell's members with one of them.
+
+    ``of_a`` and ``of_b`` are the components that the two belong to.
+    """
+    dealt = placed.withColumn("deal", F.explode(F.array(*map(F.lit, deals)))).withColumn(
+        "cell", F.pmod(F.xxhash64("node", "hash", "deal"), F.ceil(F.col("length") / CELL)))
+    order = F.xxhash64("hash", "node", "deal", F.lit("first"))
+    first = F.min(F.struct(order.alias("order"), "node", "n", "component")).over(Window.partitionBy("hash", "deal", "cell"))
+    end = lambda at: F.struct(F.col(f"{at}node").alias("node"), F.col(f"{at}component").alias("component"))
+    return dealt.withColumn("first", first).where(
         (F.col("component") != F.col("first.component"))
         & (F.least("n", "first.n") >= least * F.greatest("n", "first.n"))).select(
-        F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
+        F.least(end(""), end("first.")).alias("low"), F.greatest(end(""), end("first.")).alias("high")).distinct().select(
+        F.col("low.node").alias("a"), F.col("high.node").alias("b"),
+        F.col("low.component").alias("of_a"), F.col("high.component").alias("of_b"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar."""
-    pairs = stored(pairs.select("a", "b"))
+    """Links (``a``, ``b``) between the components of pairs whose full shingle sets are similar."""
+    pairs = stored(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     needed = stored(texts.join(ids, "node", "left_semi"))
 
@@ -112,7 +122,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
                 x, y = shingles(bytes(x)), shingles(bytes(y))
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 kept.append(both >= least * (len(x) + len(y) - both))
-            yield batch.loc[kept, ["a", "b"]]
+            yield batch.loc[kept, ["of_a", "of_b"]].set_axis(["a", "b"], axis=1)
 
     return stored(pairs.join(needed.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
                   .join(needed.select(F.col("node").alias("b"), F.col("text").alias("y")), "b")
@@ -121,9 +131,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
 def _best(pairs: DataFrame, most: int) -> DataFrame:
     """Each node's ``most`` likeliest pairs."""
-    ends = pairs.select("a", "b", "similarity", F.explode(F.array("a", "b")).alias("node"))
+    ends = pairs.select("*", F.explode(F.array("a", "b")).alias("node"))
     order = Window.partitionBy("node").orderBy(F.desc("similarity"), "a", "b")
-    return ends.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).select("a", "b").distinct()
+    return ends.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).select(
+        "a", "b", "of_a", "of_b").distinct()
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.75) -> DataFrame:
@@ -146,27 +157,27 @@ def near_duplicates(docs: DataFrame, least: float = 0.75) -> DataFrame:
         live.select("node"), "node", "left_semi")
     every = live.select("node", "n", F.explode(_runs()).alias("hash"))
     lengths = every.groupBy("hash").agg(F.count("*").alias("length")).where("length > 1")
-    lists = stored(every.join(lengths.select("hash"), "hash"))
+    lists = stored(every.join(lengths, "hash"))
     sketched = lambda end: live.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}"))
 
-    sketched = lambda end: live.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}"))
-    links, labels, deal = None, live.select("node", F.col("node").alias("component")), 0
+    labels, deals = live.select("node", F.col("node").alias("component")), range(1)
+    placed = lists.withColumn("component", F.col("node"))
     while True:
-        # Whole lists first, so that lists within one component cost nothing any more.
-        placed = lists.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        open_lists = placed.groupBy("hash").agg(
-            F.count("*").alias("length"), F.min("component").alias("low"), F.max("component").alias("high")
-        ).where("low != high").select("hash", "length")
-        dealt = placed.join(open_lists, "hash").withColumn("cell", F.pmod(
-            F.xxhash64("node", "hash", F.lit(deal)), F.ceil(F.col("length") / CELL))).drop("length")
-        pairs = _met(dealt, least, deal).join(sketched("a"), "a").join(sketched("b"), "b").select(
-            "a", "b", estimate("sketch_a", "sketch_b").alias("similarity")).where(
+        pairs = _met(placed, least, deals).join(sketched("a"), "a").join(sketched("b"), "b").select(
+            "a", "b", "of_a", "of_b", estimate("sketch_a", "sketch_b").alias("similarity")).where(
             F.col("similarity") >= least - ESTIMATE_MARGIN)
-        new = _confirmed(_best(stored(pairs), BEST), texts, least)
-        if new.isEmpty():
+        links = _confirmed(_best(pairs, BEST), texts, least)
+        if links.isEmpty():
             break
-        links = new if links is None else links.unionByName(new)
-        labels, deal = connected_components(links), deal + 1
+        merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("into"))
+        labels = stored(labels.join(merged, "component", "left").select(
+            "node", F.coalesce("into", "component").alias("component")))
+        # Lists within one component have nothing left to find.
+        placed = lists.join(labels, "node")
+        open_lists = placed.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+            "low != high")
+        placed = placed.join(open_lists.select("hash"), "hash")
+        deals = range(deals.stop, deals.stop + LATER_DEALS)
 
     grouped = classes.join(labels, "node", "left").select(
         "high", "low", F.coalesce("component", "node").alias("component_id"))
