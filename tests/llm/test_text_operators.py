@@ -101,6 +101,13 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert found[1] == texts[1] and found[2] == "mine" and found[4] == "a b\na b"
 
 
+def test_repeated_lines_of_very_many_words(spark):
+    line = "word " * 300_000
+    texts = {1: line, 2: f"{line}\nown", 3: None, 4: ""}
+    found = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {1: line, 2: "own", 3: None, 4: ""}
+
+
 def test_url_rules_prefer_the_longest(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow")], "host string, path string, verdict string")
     urls = {1: "http://www.example.NET/en/a?b", 2: "https://example.net/de", 3: "http://internet/en/", 4: None, 5: "x.net/a"}
