@@ -65,11 +65,13 @@ def test_repeated_words_against_plain_windows():
 
 def test_near_duplicates_against_all_pairs(spark):
     texts = {}
-    for group in range(12):
-        base = words(group, 60 + group)
-        for copy in range(5):
+    passage = words(99, 55)
+    for group in range(14):
+        # Some sets are larger than a sketch, and some groups share a long passage.
+        base = words(group, 60 + group if group < 9 else 400) + passage * (group % 2)
+        for copy in range(8):
             changed = list(base)
-            for at in random.Random(copy).sample(range(len(base)), copy // 2):
+            for at in random.Random(copy).sample(range(len(base)), copy * len(base) // 150):
                 changed[at] = f"x{group}{copy}"
             texts[group * 10 + copy] = " ".join(changed)
     sets = {i: {tuple(t.split()[j:j + 5]) for j in range(len(t.split()) - 4)} for i, t in texts.items()}
