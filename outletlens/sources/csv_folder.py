@@ -5,8 +5,8 @@ by position (stock uploads).  Files whose headers differ, for instance with the
 columns in another order, are aligned by name; a column a file lacks is null, and duplicate
 rows stay.
 
-Binding by name takes one scan of the folder: each file's header line is read on the
-executors (only the file's first bytes), the folder is parsed once by position, and each
+Binding by name takes one scan of the folder: each file's header record is read on the
+executors (only the file's start), the folder is parsed once by position, and each
 row's cells are picked by the positions its own file's header gives.  Only the distinct
 header layouts (a handful) reach the Spark driver; the list of files never does.
 
@@ -38,8 +38,24 @@ def snake_case(header: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
 
 
+# A cell, and a whole first record with the line end after it; quoted cells may hold line breaks.
+_CELL = rb'(?:"(?:[^"]|"")*+"[^,\r\n]*+|(?!")[^,\r\n]*+)'
+_FIRST_RECORD = re.compile(_CELL + rb"(?:," + _CELL + rb")*+(?=[\r\n])")
+
+
+def _first_record(stream) -> str:
+    """The first record of an open CSV file, however long; no more of the file is read than needed."""
+    head = b""
+    while chunk := stream.read(max(65536, len(head))):
+        head = (head + chunk).removeprefix(b"\xef\xbb\xbf")
+        if found := _FIRST_RECORD.match(head):
+            head = found[0]
+            break
+    return head.decode("utf-8", errors="replace")
+
+
 def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Header line of each listed file, read through the file system named by its URI."""
+    """Header record of each listed file, read through the file system named by its URI."""
     import pyarrow.fs as pafs
 
     from urllib.parse import quote
@@ -49,20 +65,19 @@ def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in batch["path"]:
             fs, inner = pafs.FileSystem.from_uri(quote(path, safe=":/@"))
             with fs.open_input_stream(inner) as stream:
-                head = stream.read(65536).decode("utf-8-sig", errors="replace")
-            headers.append(head.splitlines()[0] if head else "")
+                headers.append(_first_record(stream))
         yield pd.DataFrame({"path": batch["path"], "header": headers})
 
 
 def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
-    """(path, header line) of every matching file; only each file's first bytes are read."""
+    """(path, header record) of every matching file; only each file's first bytes are read."""
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
                .load(folder).select("path"))
     return listing.mapInPandas(_first_lines, "path string, header string")
 
 
 def _parse_header(line: str) -> list[str]:
-    return next(csv.reader(io.StringIO(line))) if line else []
+    return next(csv.reader(io.StringIO(line, newline=""))) if line else []
 
 
 def decoded_path(col) -> F.Column:
@@ -157,5 +172,8 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str],
     picked = []
     for c in columns:
         position = F.array_position(F.col("_names"), F.lit(c)).cast("int")
-        picked.append(F.when(position > 0, F.element_at(cell_array, position)).alias(c))
+        cell = F.when(position > 0, F.element_at(cell_array, position))
+        # A header cell with a bare line feed hides from the parser that lines end in CR LF.
+        whole = F.when(cell.endswith("\r"), F.nullif(F.rtrim(cell, F.lit("\r")), F.lit(""))).otherwise(cell)
+        picked.append(whole.alias(c))
     return rows.select(*picked, "source_file", "row_no", "file_modified")

@@ -39,6 +39,15 @@ def test_csv_headers_align_by_name(spark, scratch_dir):
                     ("4", None, "c.csv", 2)]
 
 
+def test_csv_headers_with_line_breaks_or_of_any_length(spark, scratch_dir):
+    _write_csv(os.path.join(scratch_dir, "a.csv"), ["Order\nNo", 'the "v"'], [("1", "x")])
+    _write_csv(os.path.join(scratch_dir, "b.csv"), ["n" * 70_000, "the v", "order no"], [("-", "y", "2")])
+    with open(os.path.join(scratch_dir, "c.csv"), "w") as fh:
+        fh.write("\ufefforder no,the v")
+    got = read_csv_folder(spark, scratch_dir, ["order_no", "the_v"])
+    assert sorted((r["order_no"], r["the_v"], r["row_no"]) for r in got.collect()) == [("1", "x", 2), ("2", "y", 2)]
+
+
 def test_csv_by_position_and_empty_folder(spark, scratch_dir):
     _write_csv(os.path.join(scratch_dir, "stock_21305-x.csv"), ["Raw Material", "Existing Stock"],
                [("Onion", "5"), ("Salt", "-")])
