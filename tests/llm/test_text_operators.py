@@ -100,7 +100,34 @@ def test_repeated_lines_keep_their_first_place(spark):
     nearly = " ".join(words(5, 30)[:-1] + ["other"])
     texts = {1: f"own\n{line}", 2: f"{line.upper()}!\nmine", 3: f"{nearly}", 4: f"a b\na b\n{line}\n{line}"}
     found = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, texts)).collect()}
-    assert found[1] == texts[1] and found[2] == "mine" and found[4] == "a b\na b"
+    assert found[1] == texts[1] and found[2] == "mine" and found[3] == "" and found[4] == "a b\na b"
+
+
+def word_edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_nearly_equal_lines_against_plain_edit_distance(spark):
+    texts, repeats = {}, set()
+    for n in range(10, 101, 3):
+        for edits in (n // 10, n // 10 + 2):
+            base = words(n * 100 + edits, n)
+            changed = list(base)
+            for k, at in enumerate(sorted(random.Random(n).sample(range(n), edits), reverse=True)):
+                # Words put in, taken out and replaced in turn.
+                changed[at:at + (k % 3 != 1)] = [f"new{'abcdefghijkl'[k]}"] if k % 3 != 2 else []
+            at = len(texts)
+            texts |= {at: " ".join(base), at + 1: " ".join(changed)}
+            if word_edits(base, changed) <= max(len(base), len(changed)) // 10:
+                repeats.add(at + 1)
+    assert len(repeats) > 25
+    found = {r.doc_id for r in drop_repeated_lines(documents(spark, texts)).collect() if r.removed_lines}
+    assert found == repeats
 
 
 def test_repeated_lines_of_very_many_words(spark):
