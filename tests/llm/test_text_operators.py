@@ -130,6 +130,15 @@ def test_nearly_equal_lines_against_plain_edit_distance(spark):
     assert found == repeats
 
 
+def test_near_copies_meet_among_many_lines_of_one_template(spark):
+    # All lines have the template's long words in common; only every hundredth has a near copy.
+    template = [f"{'abcdefgh'[i] * 30}" for i in range(8)]
+    texts = {i: " ".join(template + words(i, 20)) for i in range(2500)}
+    texts |= {5000 + i: " ".join(template + words(i, 20)[:-1] + ["other"]) for i in range(0, 2500, 100)}
+    found = {r.doc_id for r in drop_repeated_lines(documents(spark, texts)).collect() if r.removed_lines}
+    assert found == {i for i in texts if i >= 5000}
+
+
 def test_repeated_lines_of_very_many_words(spark):
     line = "word " * 300_000
     texts = {1: line, 2: f"{line}\nown", 3: None, 4: ""}
