@@ -139,6 +139,13 @@ def test_near_copies_meet_among_many_lines_of_one_template(spark):
     assert found == {i for i in texts if i >= 5000}
 
 
+def test_very_long_lines_that_differ_in_one_word(spark):
+    line = words(1, 17_000)
+    texts = {1: " ".join(line), 2: " ".join(line[:-5] + ["other"] + line[-4:])}
+    found = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {1: texts[1], 2: ""}
+
+
 def test_repeated_lines_of_very_many_words(spark):
     line = "word " * 300_000
     texts = {1: line, 2: f"{line}\nown", 3: None, 4: ""}
