@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outletlens.llm.corpus import stored
+
 # A-Z to lower case; other ASCII characters than letters and digits to a space.
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122
                 else 32 for b in range(256))
@@ -93,14 +95,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     benchmark takes one scan of the documents per block, and the spans of all are merged.
 
     Null and empty texts have no words and are clean; an empty benchmark leaves all clean.
-    Items without an id count under the empty id.  Rows with the same ``doc_id`` are judged one by one as
-    long as the benchmark fits one block, else their spans are merged.
+    Items without an id count under the empty id.  Rows with the same ``doc_id``, or none, are judged one by one.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
                              F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
-    def scan(block: list[tuple[str, bytes]]) -> DataFrame:
+    def scan(texts: DataFrame, block: list[tuple[str, bytes]]) -> DataFrame:
         def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             finder = PassageFinder(block, window)
             for batch in batches:
@@ -111,8 +112,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
                 yield out
         return texts.mapInPandas(rows, RESULT)
 
-    scans = [scan(block) for block in _blocks(items, max_block_bytes)]
-    found = scans[0] if len(scans) == 1 else _merged(texts, scans)
+    blocks = list(_blocks(items, max_block_bytes))
+    if len(blocks) == 1:
+        found = scan(texts, blocks[0])
+    else:
+        # Rows get keys of their own, stored so that every scan sees the same ones.
+        keyed = stored(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
+        rows = keyed.select(F.col("row").alias("doc_id"), "text")
+        merged = _merged(rows, [scan(rows, block) for block in blocks]).withColumnRenamed("doc_id", "row")
+        found = merged.join(keyed.select("row", "doc_id"), "row").select("doc_id", "n_words", "n_hit", "items", "spans")
     return found.withColumn("contaminated", (F.col("n_hit") > 0)
                             & (F.col("n_hit") / F.greatest("n_words", F.lit(1)) >= least_share))
 
@@ -143,7 +151,7 @@ def _merged(texts: DataFrame, scans: list[DataFrame]) -> DataFrame:
             yield batch.drop(columns="text").assign(n_hit=hits, spans=spans)[
                 ["doc_id", "n_words", "n_hit", "items", "spans"]]
 
-    return marked.join(texts.dropDuplicates(["doc_id"]), "doc_id").select(
+    return marked.join(texts, "doc_id").select(
         "doc_id", "text", "n_words", "items", "spans").mapInPandas(rows, RESULT)
 
 
