@@ -1,13 +1,16 @@
 """Quality rules over documents, with boilerplate found by how many documents share a line.
 
 Each document's lines are normalised (white space, letter case and digits do not matter) and
-hashed.  A line that stands in many documents of one host is boilerplate; a document left with
-too few of its own words once such lines are gone is depleted and rejected.
+hashed.  A line that stands in many documents of one host is boilerplate and leaves the text; a
+document left with too few of its own words is depleted and rejected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,50 +39,63 @@ def repeated_words(words: list[bytes]) -> int:
     return int(hit.sum())
 
 
-def describe(text: bytes) -> tuple:
-    """Word and symbol counts of a text, then the hash and words of each distinct line."""
+def line_key(line: bytes) -> int:
+    return xxhash.xxh64_intdigest(b" ".join(line.lower().translate(_DIGITS).split())) - (1 << 63)
+
+
+def line_keys(text: bytes) -> tuple:
+    """The hash of each distinct line that is not blank."""
+    return (list({line_key(line) for line in text.split(b"\n") if line.strip()}),)
+
+
+def describe(text: bytes, boilerplate: set[int]) -> tuple:
+    """Word and symbol counts of a text, its words in boilerplate, and the text without boilerplate."""
     words = text.split()
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    own: dict[int, int] = {}
-    for line in lines:
-        parts = line.lower().translate(_DIGITS).split()
-        key = xxhash.xxh64_intdigest(b" ".join(parts)) - (1 << 63)
-        own[key] = own.get(key, 0) + len(parts)
+    left = text
+    if boilerplate:
+        left = b"\n".join(line for line in text.split(b"\n") if not line.strip() or line_key(line) not in boilerplate)
     return (len(words), int(counts[_STARTS & ~_BLANK].sum()), int(counts[list(SYMBOLS)].sum()),
-            len(lines) - len(set(lines)), repeated_words(words), list(own), list(own.values()))
+            len(lines) - len(set(lines)), repeated_words(words), len(words) - len(left.split()), left)
 
 
-def judge_quality(docs: DataFrame, host: str = "source", max_documents: int = 20,
-                  max_share: float = 0.001, least_left: float = 0.3, min_words: int = 50,
-                  max_repeated: float = 0.5) -> DataFrame:
-    """Every document with its counts and verdict.
+def judge_quality(docs: DataFrame, host: str = "source", max_documents: int = 20, least_left: float = 0.3,
+                  min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
+    """Every document with its counts, its ``text`` without boilerplate and its verdict.
 
-    A line is boilerplate where more than ``max_documents`` documents of its host hold it and
-    these are more than ``max_share`` of the host's documents.  ``kept`` is false for documents
-    of under ``min_words`` words, with more than ``max_repeated`` of their words in repeated
-    three-word windows, or with less than ``least_left`` of their words outside boilerplate.
+    A line is boilerplate where more than ``max_documents`` documents of its host hold it, however
+    large the host is.  ``kept`` is false for documents of under ``min_words`` words, with more than
+    ``max_repeated`` of their words in repeated three-word windows, or with less than ``least_left``
+    of their words in the text without boilerplate.
 
     Null or empty texts have no words and fail.  A null host is a host of its own.  Rows with
-    the same ``doc_id`` are judged one by one, but share the boilerplate found in them.  Other
-    columns of ``docs`` are ignored.
+    the same ``doc_id`` are judged one by one and count as one document where a line is in both.
+    Other columns of ``docs`` are ignored.
     """
-    described = stored(map_texts(
-        docs, {"doc_id": F.col("doc_id"), "host": F.xxhash64(F.coalesce(F.col(host).cast("string"), F.lit("\0")))},
-        describe,
-        "doc_id long, host long, n_words long, word_chars long, n_symbols long, n_dup_lines long,"
-        " n_repeat_words long, lines array<long>, line_words array<long>"))
-    lines = described.select("doc_id", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x")).select(
-        "doc_id", F.xxhash64("host", "x.lines").alias("line"), "host", F.col("x.line_words").alias("words"))
-    common = lines.groupBy("line").agg(F.count("*").alias("documents"), F.min("host").alias("host")).where(
-        F.col("documents") > max_documents)
-    hosts = described.groupBy("host").agg(F.count("*").alias("all_documents"))
-    boilerplate = common.join(hosts, "host").where(
-        F.col("documents") > max_share * F.col("all_documents")).select("line")
-    lost = lines.join(boilerplate, "line").groupBy("doc_id").agg(F.sum("words").alias("boilerplate_words"))
+    own = {"doc_id": F.col("doc_id"), "host": F.xxhash64(F.coalesce(F.col(host).cast("string"), F.lit("\0")))}
+    lines = stored(map_texts(docs, own, line_keys, "doc_id long, host long, lines array<long>")).select(
+        "doc_id", "host", F.explode("lines").alias("line"))
+    often = lines.groupBy("host", "line").agg(F.count("*").alias("rows")).where(F.col("rows") > max_documents)
+    held = stored(lines.join(often.select("host", "line"), ["host", "line"]).distinct())
+    boilerplate = held.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
+    lost = held.join(boilerplate, ["host", "line"]).groupBy("doc_id", "host").agg(F.collect_list("line").alias("lost"))
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate_words", "text"]
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [describe(bytes(t) if t is not None else b"", set(x) if x is not None else set())
+                     for t, x in zip(batch["text"], batch["lost"])]
+            out = pd.DataFrame(found, columns=names)
+            out["text"] = out["text"].where(batch["text"].notna().to_numpy(), None)
+            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
+            yield out
+
+    texts = docs.select(*[c.alias(n) for n, c in own.items()], F.col("text").cast("binary").alias("text"))
+    described = texts.join(lost, ["doc_id", "host"], "left").select("doc_id", "text", "lost").mapInPandas(
+        rows, "doc_id long, " + ", ".join(f"{n} long" for n in names[:-1]) + ", text binary")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
-    return (described.drop("host", "lines", "line_words").join(lost, "doc_id", "left")
-            .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0).cast("long")))
+    return (described.withColumn("text", F.col("text").cast("string"))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (left >= least_left * F.col("n_words"))))
