@@ -18,6 +18,7 @@ from outletlens.llm.perplexity import judge_perplexity
 from outletlens.llm.privacy import PATTERNS, find_personal_data, span_list
 from outletlens.llm.toxicity import score_toxicity
 from outletlens.llm.url_rules import judge_urls
+from outletlens.llm.vector_search import integer_vectors, nearest_vectors
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -85,3 +86,9 @@ def perplexity_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Every document judged by how well documents labelled as good predict it."""
     trusted = read_table(spark, folder, "labels").where("quality = 1")
     return judge_perplexity(read_table(spark, folder, "documents"), trusted)
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors most alike to every fiftieth one, by inner product in steps of 1/256."""
+    vectors = integer_vectors(read_table(spark, folder, "embeddings"), 256)
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), 5)
