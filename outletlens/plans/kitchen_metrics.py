@@ -26,12 +26,6 @@ def packing_bucket_histogram(packing: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
 
 
-def packing_bucket_histogram_from_parts(parts: DataFrame) -> DataFrame:
-    """Sum partial histograms (outlet, time_range, orders) kept per state bucket."""
-    return parts.groupBy("outlet", "time_range") \
-                .agg(F.sum("orders").cast("bigint").alias("orders"))
-
-
 def packing_daily_stats(packing: DataFrame) -> DataFrame:
     """Orders and true (unwrapped) packing seconds per outlet and day of acceptance."""
     d = TP.gap_seconds("accepted_time", "mark_ready_time")

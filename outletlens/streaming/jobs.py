@@ -10,7 +10,6 @@ gives the long-running, restartable form of the same job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from outletlens.operators.summary import load_summary
 from outletlens.plans import delivery_metrics as D
@@ -70,32 +69,42 @@ def stock_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
                        lambda raw: L.clean_stock(raw, outlets), "snapshot_time")
 
 
-def packing_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Kitchen exports merged file by file; the first row per order spans every file seen."""
-    run = ST.run_folder(spark, "packing_stream_ingest")
+PACKING_KEY, PACKING_ORDER = ["order_id"], ["source_file", "row_no"]
+ORDER_KEY, ORDER_ORDER = ["order_no"], ["source_file", "sheet_row"]
+EXPORT_ORDER = ["file_modified", "source_file"]
+
+
+def _packing_stream(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """Kitchen exports merged file by file, and the packing table they give."""
     outlets = _outlets(spark, folder)
+    summarise = _summary_writer(run, "accepted_time")
     I.ingest_first_per_key(_feed_stream(spark, folder, TB.PACKING_FEED),
-                           lambda raw: L.packing_candidates(raw, outlets), ["order_id"],
-                           ["source_file", "row_no"], f"{run}/state", f"{run}/checkpoint")
-    return L.complete_packing(spark.read.parquet(f"{run}/state"))
+                           lambda raw: L.packing_candidates(raw, outlets), PACKING_KEY, PACKING_ORDER,
+                           f"{run}/table", f"{run}/checkpoint",
+                           report=lambda rows, batch_id: summarise(L.complete_packing(rows), batch_id))
+    return L.complete_packing(I.first_per_key(spark, f"{run}/table", PACKING_KEY, PACKING_ORDER))
+
+
+def packing_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Kitchen exports merged file by file; the first row per order spans every file seen."""
+    return _packing_stream(spark, folder, ST.run_folder(spark, "packing_stream_ingest"))
 
 
 def order_summary_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Order workbooks merged file by file; the first row per order number spans every file."""
     run = ST.run_folder(spark, "order_summary_stream_ingest")
     I.ingest_first_per_key(_feed_stream(spark, folder, TB.ORDER_FEED), L.order_summary_parsed,
-                           ["order_no"], ["source_file", "sheet_row"], f"{run}/state",
-                           f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/state").select(*L.ORDER_COLUMNS)
+                           ORDER_KEY, ORDER_ORDER, f"{run}/table", f"{run}/checkpoint",
+                           report=_summary_writer(run, "order_date"))
+    return I.first_per_key(spark, f"{run}/table", ORDER_KEY, ORDER_ORDER).select(*L.ORDER_COLUMNS)
 
 
 def order_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per order number; later exports replace earlier ones."""
-    run = ST.run_folder(spark, "order_summary_upsert")
+    run, order = ST.run_folder(spark, "order_summary_upsert"), [*EXPORT_ORDER, "sheet_row"]
     I.ingest_latest_per_key(_feed_stream(spark, folder, TB.ORDER_FEED), L.order_summary_parsed,
-                            ["order_no"], ["file_modified", "source_file", "sheet_row"],
-                            f"{run}/state", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/state").select(*L.ORDER_COLUMNS)
+                            ORDER_KEY, order, f"{run}/table", f"{run}/checkpoint")
+    return I.latest_per_key(spark, f"{run}/table", ORDER_KEY, order).select(*L.ORDER_COLUMNS)
 
 
 UPSERT_DELIVERY_COLUMNS = ["order_id", "outlet", "payment_mode", "status", "created_at",
@@ -105,12 +114,11 @@ UPSERT_DELIVERY_COLUMNS = ["order_id", "outlet", "payment_mode", "status", "crea
 
 def delivery_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """One current delivery row per order id; later exports replace earlier ones."""
-    run = ST.run_folder(spark, "delivery_upsert")
+    run, order = ST.run_folder(spark, "delivery_upsert"), [*EXPORT_ORDER, "row_no"]
     I.ingest_latest_per_key(_feed_stream(spark, folder, TB.DELIVERY_FEED),
                             lambda raw: L.clean_delivery(raw, extra=("file_modified",)),
-                            ["order_id"], ["file_modified", "source_file", "row_no"],
-                            f"{run}/state", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/state").select(*UPSERT_DELIVERY_COLUMNS)
+                            ["order_id"], order, f"{run}/table", f"{run}/checkpoint")
+    return I.latest_per_key(spark, f"{run}/table", ["order_id"], order).select(*UPSERT_DELIVERY_COLUMNS)
 
 
 def stock_current_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,47 +126,29 @@ def stock_current_merge(spark: SparkSession, folder: str) -> DataFrame:
     run = ST.run_folder(spark, "stock_current_merge")
     outlets = _outlets(spark, folder)
     I.ingest_current_stock(_feed_stream(spark, folder, TB.STOCK_FEED),
-                           lambda raw: L.clean_stock(raw, outlets), f"{run}/state",
+                           lambda raw: L.clean_stock(raw, outlets), f"{run}/table",
                            f"{run}/checkpoint")
-    return I.current_stock(spark, f"{run}/state").select(
+    return I.current_stock(spark, f"{run}/table").select(
         "outlet", "raw_material", "existing_stock", "snapshot_time")
 
 
 def delivery_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running late and on-time counts per outlet and day, kept in the stream's state."""
-    run = ST.run_folder(spark, "delivery_status_stream")
+    run, keys = ST.run_folder(spark, "delivery_status_stream"), ["outlet", "day"]
     stream = L.clean_delivery(_feed_stream(spark, folder, TB.DELIVERY_FEED))
-    I.stream_running_counts(D.delivery_punctuality_daily(stream), f"{run}/result",
-                            f"{run}/checkpoint", keys=["outlet", "day"])
-    return I.running_counts(spark, f"{run}/result").select(
+    I.stream_running_counts(D.delivery_punctuality_daily(stream), f"{run}/result", f"{run}/checkpoint", keys)
+    return I.running_counts(spark, f"{run}/result", keys).select(
         "outlet", "day", "deliveries", "late", "on_time", "unknown")
 
 
 def packing_bucket_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running packing-time histogram per outlet with first-row rules across all files.
 
-    After each merge only the touched state buckets are re-counted from the stored state
-    (so a replayed batch recounts the same rows); their partial histograms replace the old
-    ones and the published histogram is the sum of partials.
+    It is counted from the packing table that the stream keeps, so it is right after every
+    batch, also when a newly read file hides an order that was counted before.
     """
-    run = ST.run_folder(spark, "packing_bucket_stream")
-    outlets = _outlets(spark, folder)
-    parts_path = f"{run}/histogram_parts"
-
-    def recount(touched: list[int], batch_id: int) -> None:
-        state = spark.read.parquet(f"{run}/state").where(F.col(ST.BUCKET_COLUMN).isin(touched))
-        parts = (state.where(F.col("accepted_time").isNotNull()
-                             & F.col("mark_ready_time").isNotNull())
-                 .groupBy(ST.BUCKET_COLUMN, "outlet", "time_range")
-                 .agg(F.count(F.lit(1)).alias("orders")))
-        (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(ST.BUCKET_COLUMN).parquet(parts_path))
-
-    I.ingest_first_per_key(_feed_stream(spark, folder, TB.PACKING_FEED),
-                           lambda raw: L.packing_candidates(raw, outlets), ["order_id"],
-                           ["source_file", "row_no"], f"{run}/state", f"{run}/checkpoint",
-                           on_merge=recount)
-    return K.packing_bucket_histogram_from_parts(spark.read.parquet(parts_path))
+    return K.packing_bucket_histogram(
+        _packing_stream(spark, folder, ST.run_folder(spark, "packing_bucket_stream")))
 
 
 # ---------------------------------------------------------------- the same results in SQL

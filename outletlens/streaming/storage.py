@@ -7,25 +7,25 @@
 * ``write_batch_partition`` commits one micro-batch as one partition folder named by its
   batch id: the commit protocol makes the folder appear whole at job commit, and replaying
   the batch overwrites the same folder with the same rows, so no row is ever added twice.
-* ``merge_keyed`` merges a batch into a keyed table split into hash buckets: rows that only
-  add to the table are appended, and only buckets where a stored row is displaced are
-  rewritten.
+* A *store* is a folder of tables that change together.  New rows are written to folders of
+  their own, which nobody reads until ``publish`` renames one small file that lists the
+  folders of every table.  A job stopped at any point leaves the last published state.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from outletlens.session import shared_folder
 
 BATCH_COLUMN = "batch_id"
-BUCKET_COLUMN = "key_bucket"
-DEFAULT_BUCKETS = 64
+ROWS = "rows"
+# Folders of a merged table after which they are written as one again.
+MOST_PARTS = 16
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -34,16 +34,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/outletlens-runs/{name}/{uuid.uuid4().hex}"
 
 
-def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been committed there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def write_batch_partition(df: DataFrame, table_path: str, batch_id: int,
                           fmt: str = "parquet") -> None:
     """Write ``df`` as the partition ``batch_id=<id>`` of ``table_path``, replacing any earlier
@@ -52,51 +42,71 @@ def write_batch_partition(df: DataFrame, table_path: str, batch_id: int,
     df.write.mode("overwrite").format(fmt).save(target)
 
 
-def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+def _published_files(spark: SparkSession, store: str):
+    """The file system of ``store``, the folder of its published states, and their file names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/published")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return files, folder, sorted(n for n in names if n.endswith(".json"))
+
+
+def published(spark: SparkSession, store: str) -> dict[str, list[str]]:
+    """The folders that make up each table of ``store`` now; none before the first ``publish``."""
+    files, folder, names = _published_files(spark, store)
+    if not names:
+        return {}
+    stream = files.open(spark._jvm.org.apache.hadoop.fs.Path(folder, names[-1]))
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, store: str, tables: dict[str, list[str]]) -> None:
+    """Make ``tables`` the state that readers of ``store`` see, all at once.
+
+    One job at a time may change a store.  Folders that are no longer listed stay on disk, as
+    someone may still be reading them.
+    """
+    files, folder, names = _published_files(spark, store)
+    number = int(names[-1].split(".")[0]) + 1 if names else 0
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    draft, final = path(folder, f"draft-{uuid.uuid4().hex}"), path(folder, f"{number:012d}.json")
+    stream = files.create(draft)
+    stream.write(bytearray(json.dumps(tables).encode()))
+    stream.close()
+    if files.exists(final) or not files.rename(draft, final):
+        raise RuntimeError(f"{store} was changed by another job")
+
+
+def write_part(df: DataFrame, store: str) -> str:
+    """Write ``df`` to a new folder of ``store`` that belongs to no table until published."""
+    part = f"{store.rstrip('/')}/parts/{uuid.uuid4().hex}"
+    df.write.parquet(part)
+    return part
+
+
+def read_parts(spark: SparkSession, parts: Sequence[str]) -> DataFrame:
+    return spark.read.parquet(*parts)
 
 
-def merge_keyed(spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str],
-                resolve: Callable[[DataFrame], DataFrame],
-                buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Merge ``batch`` into the bucketed keyed table at ``table_path``; return the touched
-    buckets.
+def merge_batch(batch: DataFrame, store: str, resolve: Callable[[DataFrame], DataFrame]) -> str:
+    """Add ``batch`` to the table of ``store`` and return the folder of its rows.
 
-    ``resolve`` receives the stored rows of the batch's keys stacked with the batch and
-    returns the rows to keep for those keys.  It must be idempotent (resolving its result
-    again changes nothing), which makes a replayed batch a no-op.  Only the stored rows of
-    the batch's keys are read back (a semi join on the keys).  Rows that only add to the
-    table (new keys, or extra rows of a key) are appended to their buckets; a bucket is
-    rewritten only when a stored row is displaced, and then its new content is materialised
-    with a reliable checkpoint before it replaces the old files.
+    ``resolve`` picks the rows to keep from all rows ever merged, and must give the same when
+    applied to its own result or to repeated rows: then a batch merged again changes nothing.
+    It is applied on reading (``read_merged``), so a batch costs what its own rows cost; every
+    ``MOST_PARTS`` batches the table is written anew with the rows it keeps.
     """
-    batch = with_bucket(batch, keys, buckets)
-    stored = read_parquet_if_present(spark, table_path)
-    if stored is None:
-        first = resolve(batch).checkpoint(eager=True)
-        first.write.mode("append").partitionBy(BUCKET_COLUMN).parquet(table_path)
-        return _buckets_of(first)
-    batch = batch.select(*stored.columns)
-    key_cols = [BUCKET_COLUMN, *keys]
-    batch_keys = batch.select(*[F.col(c).alias(f"_batch_{c}") for c in key_cols]).distinct()
-    same_key = [F.col(c).eqNullSafe(F.col(f"_batch_{c}")) for c in key_cols]
-    stored_hit = stored.join(batch_keys, same_key, "left_semi").checkpoint(eager=True)
-    kept = resolve(stored_hit.unionByName(batch)).checkpoint(eager=True)
-    added = kept.exceptAll(stored_hit)
-    removed = stored_hit.exceptAll(kept)
-    # At most ``buckets`` small integers reach the Spark driver.
-    rewrite = _buckets_of(removed)
-    if rewrite:
-        untouched = stored.where(F.col(BUCKET_COLUMN).isin(rewrite)) \
-                          .join(batch_keys, same_key, "left_anti")
-        content = untouched.unionByName(kept.where(F.col(BUCKET_COLUMN).isin(rewrite))) \
-                           .checkpoint(eager=True)
-        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET_COLUMN).parquet(table_path))
-    appended = added.where(~F.col(BUCKET_COLUMN).isin(rewrite)) if rewrite else added
-    appended.write.mode("append").partitionBy(BUCKET_COLUMN).parquet(table_path)
-    return _buckets_of(kept)
-
-
-def _buckets_of(df: DataFrame) -> list[int]:
-    return sorted(r[0] for r in df.select(BUCKET_COLUMN).distinct().collect())
+    spark = batch.sparkSession
+    added = write_part(batch, store)
+    parts = [*published(spark, store).get(ROWS, []), added]
+    if len(parts) > MOST_PARTS:
+        parts = [write_part(resolve(read_parts(spark, parts)), store)]
+    publish(spark, store, {ROWS: parts})
+    return added
+
+
+def read_merged(spark: SparkSession, store: str, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that the table of ``store`` holds now."""
+    return resolve(read_parts(spark, published(spark, store)[ROWS]))
