@@ -14,17 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outletlens.plans import data_quality as Q
+from outletlens.plans import corrections as CO
+from outletlens.plans import daily_load as DL
 from outletlens.plans import delay_model as DM
 from outletlens.plans import forecast as FC
 from outletlens.plans import delivery_metrics as D
+from outletlens.plans import dishes as DI
 from outletlens.plans import kitchen_metrics as K
+from outletlens.plans import kitchen_peaks as KP
 from outletlens.plans import loads as L
 from outletlens.plans import reports as R
 from outletlens.plans import sales_metrics as S
 from outletlens.plans import scorecard as SC
 from outletlens.plans import stock_metrics as ST
+from outletlens.plans import stock_variance as SV
+from outletlens.plans import units as U
 from outletlens.plans.feeds import Feeds
 from outletlens.sources import tables as TB
+from outletlens.streaming.storage import run_folder
 
 # Parameters of the scheduled reports.
 REPORT_DAY = dt.date(2022, 8, 5)
@@ -33,6 +40,7 @@ STOCK_START, STOCK_END = dt.date(2022, 1, 1), dt.date(2023, 6, 30)
 FRESHNESS_MONTH = "august"
 PACKING_FRESHNESS_MONTH, PACKING_FRESHNESS_YEAR = "AUG", 2022
 TOP_K = 10
+LAST_ACCOUNTING_EXPORT = dt.datetime(2022, 9, 1)
 
 
 def _sql_date(d: dt.date) -> str:
@@ -66,6 +74,16 @@ def stock_load(spark: SparkSession, folder: str) -> DataFrame:
     return Feeds(spark, folder).stock
 
 
+def daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """All feeds' export files loaded into one new store, and the ledger of what was loaded."""
+    f = Feeds(spark, folder)
+    exports = {"orders": TB.ORDER_FEED, "consumption": TB.CONSUMPTION_FEED, "delivery": TB.DELIVERY_FEED,
+               "packing": TB.PACKING_FEED, "stock": TB.STOCK_FEED}
+    return DL.load_new_files({name: f.raw(table) for name, table in exports.items()}, f.outlets,
+                             run_folder(spark, "daily_load"))
+
+
+DAILY_LOAD_SQL = DL.DAILY_LOAD_SQL
 DELIVERY_LOAD_SQL = L.CLEAN_DELIVERY_SQL
 PACKING_LOAD_SQL = L.CLEAN_PACKING_SQL
 ORDER_SUMMARY_LOAD_SQL = L.CLEAN_ORDER_SUMMARY_SQL
@@ -476,3 +494,49 @@ def stock_days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
     return ST.stock_days_of_cover(ST.stock_latest_by_outlet(f.stock),
                                   FC.material_demand_forecast(f.consumption, f.orders))
+
+
+# ---------------------------------------------------------------- stock, kitchens and dishes compared
+
+def composite_item_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported bill-of-materials quantities that files received since have changed."""
+    f = Feeds(spark, folder)
+    return CO.composite_item_corrections(f.raw(TB.ORDER_FEED), f.raw(TB.CONSUMPTION_FEED), f.raw(TB.DELIVERY_FEED),
+                                         LAST_ACCOUNTING_EXPORT)
+
+
+def stock_variance_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stock count next to the stock expected from the previous count less usage since."""
+    f = Feeds(spark, folder)
+    return SV.stock_variance_daily(f.stock_with_unit, f.consumption, f.units)
+
+
+def materials_without_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Materials and units of stock and usage that cannot be converted to base units."""
+    f = Feeds(spark, folder)
+    return U.materials_without_factor([f.stock_with_unit, f.consumption], f.units)
+
+
+def kitchen_peak_load_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Greatest number of orders in preparation at once per kitchen and day, and when."""
+    return KP.kitchen_peak_load_daily(Feeds(spark, folder).packing)
+
+
+def recipe_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each outlet's material quantity per portion of a dish next to the chain's usual one."""
+    f = Feeds(spark, folder)
+    return DI.recipe_differences(f.consumption, f.units)
+
+
+def dishes_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of dishes bought in one order, and how much more often than by chance."""
+    return DI.dishes_ordered_together(Feeds(spark, folder).consumption)
+
+
+COMPOSITE_ITEM_CORRECTIONS_SQL = CO.COMPOSITE_ITEM_CORRECTIONS_SQL.replace(
+    "$cutoff", f"TIMESTAMP '{LAST_ACCOUNTING_EXPORT}'")
+STOCK_VARIANCE_DAILY_SQL = SV.STOCK_VARIANCE_DAILY_SQL
+MATERIALS_WITHOUT_FACTOR_SQL = SV.STOCK_AND_USAGE_SQL + U.MATERIALS_WITHOUT_FACTOR_SQL
+KITCHEN_PEAK_LOAD_DAILY_SQL = KP.KITCHEN_PEAK_LOAD_DAILY_SQL
+RECIPE_DIFFERENCES_SQL = DI.RECIPE_DIFFERENCES_SQL
+DISHES_ORDERED_TOGETHER_SQL = DI.DISHES_ORDERED_TOGETHER_SQL

@@ -33,6 +33,10 @@ class Feeds:
     def categories(self) -> DataFrame:
         return TB.read_table(self.spark, self.folder, TB.MATERIAL_CATEGORY)
 
+    @cached_property
+    def units(self) -> DataFrame:
+        return TB.read_table(self.spark, self.folder, TB.MATERIAL_UNIT)
+
     @cached_property
     def delivery(self) -> DataFrame:
         return L.clean_delivery(self.raw(TB.DELIVERY_FEED))
@@ -52,3 +56,7 @@ class Feeds:
     @cached_property
     def stock(self) -> DataFrame:
         return L.clean_stock(self.raw(TB.STOCK_FEED), self.outlets)
+
+    @cached_property
+    def stock_with_unit(self) -> DataFrame:
+        return L.clean_stock(self.raw(TB.STOCK_FEED), self.outlets, keep_unit=True)

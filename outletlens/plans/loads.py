@@ -298,16 +298,16 @@ def consumption_parsed(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_consumption(raw: DataFrame) -> DataFrame:
+def clean_consumption(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Order-wise usage workbooks to the consumption table.
 
     Drops rows with no order number or one marked ``Cancelled`` (case-sensitive), with no
     forward fill and no deduplication; a ``-`` or missing price becomes zero.  Text is kept
-    as exported.
+    as exported.  ``extra`` parsed columns are passed through after the table's columns.
     """
     parsed = consumption_parsed(raw)
     kept = parsed.where(F.col("order_no").isNotNull() & ~T.contains_marker(F.col("order_no")))
-    return kept.select(*CONSUMPTION_COLUMNS)
+    return kept.select(*CONSUMPTION_COLUMNS, *extra)
 
 
 def quarantine_consumption(raw: DataFrame) -> DataFrame:

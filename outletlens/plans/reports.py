@@ -62,10 +62,14 @@ def _composite_usage(orders: DataFrame, consumption: DataFrame, delivery: DataFr
                   .agg(F.sum("rm_qty").alias("mapped_quantity")))
 
 
-def _composite_template(usage: DataFrame) -> DataFrame:
-    name = F.concat(F.date_format("order_date", "ddMMyy"), F.lit(" Food item - "),
+def composite_item_name() -> Column:
+    return F.concat(F.date_format("order_date", "ddMMyy"), F.lit(" Food item - "),
                     F.col("channel"), F.lit("_"),
                     F.coalesce(F.col("payment_mode"), F.lit(DEFAULT_PAYMENT_LABEL)))
+
+
+def _composite_template(usage: DataFrame) -> DataFrame:
+    name = composite_item_name()
     fixed = [F.lit(v).cast("int" if isinstance(v, int) else "string").alias(n)
              for n, v in COMPOSITE_ITEM_TEMPLATE]
     return usage.select(name.alias("composite_item_name"), *fixed,

@@ -17,6 +17,7 @@ PACKING_FEED = "packing_export"
 STOCK_FEED = "stock_export"
 OUTLET_DIRECTORY = "outlet_directory"
 MATERIAL_CATEGORY = "material_category"
+MATERIAL_UNIT = "material_unit"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -15,6 +15,7 @@ from outletlens.operators.summary import load_summary
 from outletlens.plans import delivery_metrics as D
 from outletlens.plans import kitchen_metrics as K
 from outletlens.plans import loads as L
+from outletlens.plans import order_history as OH
 from outletlens.plans.reports import _with
 from outletlens.sources import tables as TB
 from outletlens.streaming import ingest as I
@@ -107,6 +108,18 @@ def order_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return I.latest_per_key(spark, f"{run}/table", ORDER_KEY, order).select(*L.ORDER_COLUMNS)
 
 
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each order's amounts and status, from all workbooks read so far.
+
+    The stored table holds each exported row once, so a workbook read twice or late gives the
+    same history.
+    """
+    run, place = ST.run_folder(spark, "order_history"), ["source_file", "sheet_row"]
+    I.ingest_first_per_key(_feed_stream(spark, folder, TB.ORDER_FEED), OH.order_states, place, ["file_modified"],
+                           f"{run}/table", f"{run}/checkpoint")
+    return OH.order_versions(I.first_per_key(spark, f"{run}/table", place, ["file_modified"]))
+
+
 UPSERT_DELIVERY_COLUMNS = ["order_id", "outlet", "payment_mode", "status", "created_at",
                            "dispatched_at", "delivered_at", "td_slo_del", "td_dip_del",
                            "source_file", "row_no"]
@@ -159,6 +172,8 @@ QUALIFY row_number() OVER (PARTITION BY order_no
                            ORDER BY file_modified DESC, source_file DESC, sheet_row DESC) = 1
 """
 
+ORDER_HISTORY_SQL = OH.ORDER_HISTORY_SQL
+
 DELIVERY_UPSERT_SQL = f"""
 SELECT {', '.join(UPSERT_DELIVERY_COLUMNS)} FROM ({L.DELIVERY_WITH_EXPORT_TIME_SQL}) d
 QUALIFY row_number() OVER (PARTITION BY order_id

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 FEED_TABLES = ["order_export", "consumption_export", "delivery_export", "packing_export",
-               "stock_export", "outlet_directory", "material_category"]
+               "stock_export", "outlet_directory", "material_category", "material_unit"]
 
 
 def data_root() -> str:
