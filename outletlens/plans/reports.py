@@ -113,6 +113,10 @@ def composite_item_backfill(orders: DataFrame, consumption: DataFrame,
             .select(*COMPOSITE_ITEM_COLUMNS, "order_date"))
 
 
+CONSUMPTION_REPORT_ORDER = ("raw_material", "outlet")
+STOCK_REPORT_ORDER = ("outlet", "raw_material")
+
+
 def consumption_report(consumption: DataFrame, categories: DataFrame, start: dt.date,
                        end: dt.date) -> DataFrame:
     """Usage per material, outlet and category between two dates, both included.
@@ -124,7 +128,7 @@ def consumption_report(consumption: DataFrame, categories: DataFrame, start: dt.
     rows = join_category(rows.select("raw_material", "outlet", "rm_qty"), categories)
     return (rows.groupBy("raw_material", "outlet", "category")
                 .agg(F.sum("rm_qty").cast("decimal(28,4)").alias("rm_qty"))
-                .orderBy(F.col("raw_material").asc_nulls_last(), F.col("outlet").asc_nulls_last())
+                .orderBy(*[F.col(c).asc_nulls_last() for c in CONSUMPTION_REPORT_ORDER])
                 .select("raw_material", "rm_qty", "outlet", "category"))
 
 
@@ -146,7 +150,7 @@ def stock_report(stock: DataFrame, categories: DataFrame, start: dt.date,
     rows = join_category(rows.select("raw_material", "outlet", "existing_stock"), categories)
     return (rows.groupBy("raw_material", "outlet", "category")
                 .agg(F.sum("existing_stock").cast("decimal(28,4)").alias("existing_stock"))
-                .orderBy(F.col("outlet").asc_nulls_last(), F.col("raw_material").asc_nulls_last())
+                .orderBy(*[F.col(c).asc_nulls_last() for c in STOCK_REPORT_ORDER])
                 .select("raw_material", "existing_stock", "outlet", "category"))
 
 
@@ -216,9 +220,10 @@ def export_composite_item_backfill(backfill: DataFrame, folder: str) -> str:
 
 
 def export_range_report(report: DataFrame, folder: str, prefix: str, start: dt.date,
-                        end: dt.date, sort_by: tuple[str, ...] = ("raw_material", "outlet")) -> str:
+                        end: dt.date, sort_by: tuple[str, ...]) -> str:
     """Write a usage or stock report as one CSV whose name carries the two dates, with the
-    report's own column names as headers."""
+    report's own column names as headers and its own order (``STOCK_REPORT_ORDER`` or
+    ``CONSUMPTION_REPORT_ORDER``)."""
     path = f"{folder.rstrip('/')}/{sinks.report_file_name(prefix, start, end)}"
     headers = [c.replace("_", " ").title() for c in report.columns]
     sinks.write_report_csv(report, path, headers, sort_by=sort_by)

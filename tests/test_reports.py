@@ -140,18 +140,20 @@ def test_days_of_cover(spark):
 
 def test_range_report_file_carries_its_dates(spark, scratch_dir):
     stock = spark.createDataFrame(
-        [("Onion", 10.0, dt.datetime(2022, 8, 1, 22, 0), "Powai")],
+        [("Onion", 10.0, dt.datetime(2022, 8, 1, 22, 0), "Powai"), ("Onion", 2.0, dt.datetime(2022, 8, 1, 22, 0), "Vashi"),
+         ("Salt", 3.0, dt.datetime(2022, 8, 1, 22, 0), "Powai")],
         "raw_material string, existing_stock double, snapshot_time timestamp_ntz, outlet string") \
         .withColumn("existing_stock", F.col("existing_stock").cast("decimal(18,4)"))
-    cats = spark.createDataFrame([("Onion", "Vegetables")], "name string, category string")
+    cats = spark.createDataFrame([("Onion", "Vegetables"), ("Salt", "Spices")], "name string, category string")
     start, end = dt.date(2022, 8, 1), dt.date(2022, 8, 2)
     path = R.export_range_report(R.stock_report(stock, cats, start, end), scratch_dir, "stock",
-                                 start, end)
+                                 start, end, R.STOCK_REPORT_ORDER)
     assert path.endswith("stock_2022-08-01_2022-08-02")
     [part] = glob.glob(os.path.join(path, "part-*.csv"))
     with open(part) as fh:
         assert fh.read().splitlines() == ["Raw Material,Existing Stock,Outlet,Category",
-                                          "Onion,10.0000,Powai,Vegetables"]
+                                          "Onion,10.0000,Powai,Vegetables", "Salt,3.0000,Powai,Spices",
+                                          "Onion,2.0000,Vashi,Vegetables"]
 
 
 def test_file_sinks_do_not_replace_existing_paths(spark, scratch_dir):
