@@ -1,7 +1,10 @@
 """From raw documents to a training mix: toxic texts, repeated lines, near copies and test questions go, then sources are weighed.
 
 Each stage is a function ``(spark, docs, folder) -> DataFrame`` over all documents that the
-stage before it kept, written as Parquet in between.
+stage before it kept, written as Parquet in between.  Null and empty texts pass every stage
+but the last, which takes no copies of them.  Rows with one ``doc_id`` go or stay together; an
+empty table gives an empty one.  Further columns of the documents are kept, whatever their
+names; only ``copies``, which the last stage adds, replaces a column of that name.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_line_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that repeat earlier ones; those with nothing else go."""
-    left = drop_repeated_lines(docs).where("removed_lines = 0 or trim(text) != ''")
+    lines = drop_repeated_lines(docs, counted_as="__removed_lines")
+    left = lines.where("__removed_lines = 0 or trim(text) != ''")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -44,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of the mix with the number of ``copies`` to take of each."""
     copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id")
+    return docs.drop("copies").join(copies, "doc_id")
 
 
 STAGES = [
