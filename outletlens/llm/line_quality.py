@@ -43,59 +43,85 @@ def line_key(line: bytes) -> int:
     return xxhash.xxh64_intdigest(b" ".join(line.lower().translate(_DIGITS).split())) - (1 << 63)
 
 
-def line_keys(text: bytes) -> tuple:
-    """The hash of each distinct line that is not blank."""
-    return (list({line_key(line) for line in text.split(b"\n") if line.strip()}),)
-
-
-def describe(text: bytes, boilerplate: set[int]) -> tuple:
-    """Word and symbol counts of a text, its words in boilerplate, and the text without boilerplate."""
+def describe(text: bytes) -> tuple:
+    """Counts of a text, and each distinct line that is not blank with all words it stands for."""
     words = text.split()
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    left = text
-    if boilerplate:
-        left = b"\n".join(line for line in text.split(b"\n") if not line.strip() or line_key(line) not in boilerplate)
+    held: dict[int, int] = {}
+    for line in lines:
+        key = line_key(line)
+        held[key] = held.get(key, 0) + len(line.split())
     return (len(words), int(counts[_STARTS & ~_BLANK].sum()), int(counts[list(SYMBOLS)].sum()),
-            len(lines) - len(set(lines)), repeated_words(words), len(words) - len(left.split()), left)
+            len(lines) - len(set(lines)), repeated_words(words), [{"line": k, "words": n} for k, n in held.items()])
+
+
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+
+def _described(docs: DataFrame, host: str) -> DataFrame:
+    own = {"doc_id": F.col("doc_id"), "host": F.xxhash64(F.coalesce(F.col(host).cast("string"), F.lit("\0")))}
+    counted = map_texts(docs, own, describe, "doc_id long, host long, " + ", ".join(f"{c} long" for c in COUNTS)
+                        + ", lines array<struct<line: long, words: long>>")
+    return stored(counted.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _boilerplate(described: DataFrame, max_documents: int) -> DataFrame:
+    """Lines (``host``, ``line``) that more than ``max_documents`` documents of a host hold."""
+    lines = described.select("doc_id", "host", F.explode("lines.line").alias("line"))
+    often = lines.groupBy("host", "line").agg(F.count("*").alias("rows")).where(F.col("rows") > max_documents)
+    held = lines.join(often.select("host", "line"), ["host", "line"]).distinct()
+    return stored(held.groupBy("host", "line").agg(F.count("*").alias("documents")).where(
+        F.col("documents") > max_documents).select("host", "line"))
 
 
 def judge_quality(docs: DataFrame, host: str = "source", max_documents: int = 20, least_left: float = 0.3,
                   min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
-    """Every document with its counts, its ``text`` without boilerplate and its verdict.
+    """Every document with its counts and its verdict; ``without_boilerplate`` gives the texts.
 
     A line is boilerplate where more than ``max_documents`` documents of its host hold it, however
     large the host is.  ``kept`` is false for documents of under ``min_words`` words, with more than
     ``max_repeated`` of their words in repeated three-word windows, or with less than ``least_left``
-    of their words in the text without boilerplate.
+    of their words outside boilerplate.
 
     Null or empty texts have no words and fail.  A null host is a host of its own.  Rows with
     the same ``doc_id`` are judged one by one and count as one document where a line is in both.
-    Other columns of ``docs`` are ignored.
+    Other columns of ``docs`` are ignored.  Texts are read once; only line hashes and counts move
+    between tasks.
     """
-    own = {"doc_id": F.col("doc_id"), "host": F.xxhash64(F.coalesce(F.col(host).cast("string"), F.lit("\0")))}
-    lines = stored(map_texts(docs, own, line_keys, "doc_id long, host long, lines array<long>")).select(
-        "doc_id", "host", F.explode("lines").alias("line"))
-    often = lines.groupBy("host", "line").agg(F.count("*").alias("rows")).where(F.col("rows") > max_documents)
-    held = stored(lines.join(often.select("host", "line"), ["host", "line"]).distinct())
-    boilerplate = held.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
-    lost = held.join(boilerplate, ["host", "line"]).groupBy("doc_id", "host").agg(F.collect_list("line").alias("lost"))
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate_words", "text"]
+    described = _described(docs, host)
+    lines = described.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.line", "x.words")
+    lost = lines.join(_boilerplate(described, max_documents), ["host", "line"]).groupBy("row").agg(
+        F.sum("words").alias("boilerplate_words"))
+    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
+    left = F.col("n_words") - F.col("boilerplate_words")
+    return described.drop("lines").join(lost, "row", "left").withColumn(
+        "boilerplate_words", F.coalesce("boilerplate_words", F.lit(0))).select(
+        "doc_id", *COUNTS, failed.alias("base_failed"),
+        (~failed & (left >= least_left * F.col("n_words"))).alias("kept"), "boilerplate_words")
+
+
+def without_boilerplate(docs: DataFrame, host: str = "source", max_documents: int = 20) -> DataFrame:
+    """``doc_id`` and ``text`` of every document, without the lines that ``judge_quality`` calls boilerplate.
+
+    Null texts stay null.  Rows with the same ``doc_id`` lose the same lines.
+    """
+    described = _described(docs, host)
+    lost = described.select("doc_id", "host", F.explode("lines.line").alias("line")).join(
+        _boilerplate(described, max_documents), ["host", "line"]).groupBy("doc_id", "host").agg(
+        F.collect_set("line").alias("lost"))
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [describe(bytes(t) if t is not None else b"", set(x) if x is not None else set())
-                     for t, x in zip(batch["text"], batch["lost"])]
-            out = pd.DataFrame(found, columns=names)
-            out["text"] = out["text"].where(batch["text"].notna().to_numpy(), None)
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
-
-    texts = docs.select(*[c.alias(n) for n, c in own.items()], F.col("text").cast("binary").alias("text"))
-    described = texts.join(lost, ["doc_id", "host"], "left").select("doc_id", "text", "lost").mapInPandas(
-        rows, "doc_id long, " + ", ".join(f"{n} long" for n in names[:-1]) + ", text binary")
-    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    left = F.col("n_words") - F.col("boilerplate_words")
-    return (described.withColumn("text", F.col("text").cast("string"))
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (left >= least_left * F.col("n_words"))))
+            texts = []
+            for text, lines in zip(batch["text"], batch["lost"]):
+                if text is not None and lines is not None:
+                    known = set(lines)
+                    text = b"\n".join(x for x in bytes(text).split(b"\n") if not x.strip() or line_key(x) not in known)
+                texts.append(text)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": pd.Series(texts, batch.index, object)})
+
+    own = F.xxhash64(F.coalesce(F.col(host).cast("string"), F.lit("\0"))).alias("host")
+    texts = docs.select("doc_id", own, F.col("text").cast("binary").alias("text")).join(lost, ["doc_id", "host"], "left")
+    return texts.select("doc_id", "text", "lost").mapInPandas(rows, "doc_id long, text binary").withColumn(
+        "text", F.col("text").cast("string"))
