@@ -71,12 +71,10 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 def cover_by_words(candidates: DataFrame, docs: DataFrame, min_documents: int = 5) -> DataFrame:
     """``candidates`` with the share of characters in runs of letters that are words of the corpus.
 
-    Only runs that occur in candidates are counted over the documents.
+    Words are counted before they meet the candidates, so a task sends each word once.
     """
     runs = candidates.select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))).alias("run"))
-    wanted = stored(runs.select("run").distinct())
-    known = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{3,}\b"), F.lit(0)))).alias("run")).join(
-        wanted, "run", "left_semi").groupBy("run").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
+    known = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{3,}\b"), F.lit(0)))).alias("run")).groupBy("run").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
     covered = runs.distinct().join(known, "run").groupBy("value").agg(F.sum(F.length("run")).alias("letters"))
     return candidates.drop("covered").join(covered, "value", "left").withColumn(
         "covered", F.least(F.lit(1.0), F.coalesce("letters", F.lit(0)) / F.length("value"))).drop("letters")
