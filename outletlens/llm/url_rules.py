@@ -74,7 +74,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
     """
     spark = pages.sparkSession
     host, path = url_parts(F.col(url))
-    keyed = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
+    # Rule rows have no id, and pandas would turn a column of integers and nulls into floats.
+    keyed = pages.select(F.col("page_id").cast("string").alias("page_id"), host.alias("host"), path.alias("path")).withColumn(
         "key", host_key(F.col("host")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.struct("key", "path", F.xxhash64("page_id").alias("page"))
@@ -101,6 +102,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
                                              allowMissingColumns=True)
     swept = both.repartition(parts, "part").sortWithinPartitions(
         "part", "key", F.desc("is_rule"), "path").mapInPandas(
-        _sweep, f"page_id {dict(pages.dtypes)['page_id']}, host string, path string, rule string, verdict string")
-    return swept.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+        _sweep, "page_id string, host string, path string, rule string, verdict string")
+    return swept.withColumn("page_id", F.col("page_id").cast(dict(pages.dtypes)["page_id"])).withColumn(
+        "verdict", F.coalesce("verdict", F.lit(default)))
 

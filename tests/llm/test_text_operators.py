@@ -162,6 +162,12 @@ def test_url_rules_prefer_the_longest(spark):
                      3: ("internet", "/en/", None, "allow"), 4: ("", "", None, "allow"), 5: ("", "", None, "allow")}
 
 
+def test_large_page_ids_stay_exact(spark):
+    pages = spark.createDataFrame([(2**53 + i, "http://a.net/") for i in range(5)], "page_id long, url string")
+    rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/x", "allow")], "host string, path string, verdict string")
+    assert sorted(r.page_id for r in judge_urls(pages, rules).collect()) == [2**53 + i for i in range(5)]
+
+
 def test_mix_meets_its_targets(spark):
     texts = {i: " ".join(["w"] * random.Random(i).randint(5, 200)) for i in range(1, 400)}
     rows = mix_sources(documents(spark, texts)).collect()
