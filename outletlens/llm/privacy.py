@@ -89,8 +89,8 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, disclosure: float, min_
     both = stored(near.groupBy("entity", "term").agg(F.count("*").alias("with_both")).where(
         F.col("with_both") >= min_documents).join(entities, "entity"))
     terms = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(CONTEXT_WORDS), F.lit(0)))).alias("term")).join(
-        both.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
+        F.lower("text"), F.lit(CONTEXT_WORDS), F.lit(0)))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("with_term")).where(F.col("with_term") >= min_documents)
     information = F.log(total * F.col("with_both") / (F.col("with_entity") * F.col("with_term")))
     telling = both.join(terms, "term").where(
         information >= disclosure * F.log(F.lit(float(max(total, 2))) / F.col("with_entity"))).select("entity", "term")
