@@ -24,11 +24,14 @@ from outletlens.plans import kitchen_metrics as K
 from outletlens.plans import kitchen_peaks as KP
 from outletlens.plans import loads as L
 from outletlens.plans import reports as R
+from outletlens.plans import order_follow_up as OF
+from outletlens.plans import sales_journal as SJ
 from outletlens.plans import sales_metrics as S
 from outletlens.plans import scorecard as SC
 from outletlens.plans import stock_metrics as ST
 from outletlens.plans import stock_variance as SV
 from outletlens.plans import units as U
+from outletlens.operators.dedup import keep_last
 from outletlens.plans.feeds import Feeds
 from outletlens.sources import tables as TB
 from outletlens.streaming.storage import run_folder
@@ -40,6 +43,7 @@ STOCK_START, STOCK_END = dt.date(2022, 1, 1), dt.date(2023, 6, 30)
 FRESHNESS_MONTH = "august"
 PACKING_FRESHNESS_MONTH, PACKING_FRESHNESS_YEAR = "AUG", 2022
 TOP_K = 10
+LEAST_MISSED_ORDERS = 5
 LAST_ACCOUNTING_EXPORT = dt.datetime(2022, 9, 1)
 
 
@@ -533,6 +537,14 @@ def dishes_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
     return DI.dishes_ordered_together(Feeds(spark, folder).consumption)
 
 
+def dish_portions_left(spark: SparkSession, folder: str) -> DataFrame:
+    """Portions of each dish that every outlet can still cook from its latest stock count."""
+    f = Feeds(spark, folder)
+    stock = L.clean_stock(f.raw(TB.STOCK_FEED), f.outlets, keep_unit=True, keep_zero=True)
+    return DI.dish_portions_left(stock, f.consumption, f.units)
+
+
+DISH_PORTIONS_LEFT_SQL = DI.DISH_PORTIONS_LEFT_SQL
 COMPOSITE_ITEM_CORRECTIONS_SQL = CO.COMPOSITE_ITEM_CORRECTIONS_SQL.replace(
     "$cutoff", f"TIMESTAMP '{LAST_ACCOUNTING_EXPORT}'")
 STOCK_VARIANCE_DAILY_SQL = SV.STOCK_VARIANCE_DAILY_SQL
@@ -540,3 +552,39 @@ MATERIALS_WITHOUT_FACTOR_SQL = SV.STOCK_AND_USAGE_SQL + U.MATERIALS_WITHOUT_FACT
 KITCHEN_PEAK_LOAD_DAILY_SQL = KP.KITCHEN_PEAK_LOAD_DAILY_SQL
 RECIPE_DIFFERENCES_SQL = DI.RECIPE_DIFFERENCES_SQL
 DISHES_ORDERED_TOGETHER_SQL = DI.DISHES_ORDERED_TOGETHER_SQL
+
+
+# ---------------------------------------------------------------- orders followed up
+
+def order_journey(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds of each order in the kitchen, waiting for its rider and on the road."""
+    f = Feeds(spark, folder)
+    return OF.order_journey(f.orders, f.packing, OF.latest_deliveries(f.raw(TB.DELIVERY_FEED)))
+
+
+def platform_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """What each delivery order was billed next to what its delivery platform charged."""
+    f = Feeds(spark, folder)
+    orders = keep_last(L.order_summary_parsed(f.raw(TB.ORDER_FEED), extra=("grand_total",)), ["order_no"],
+                       ["file_modified", "source_file", "sheet_row"])
+    return OF.platform_settlement(orders, OF.latest_deliveries(f.raw(TB.DELIVERY_FEED)))
+
+
+def order_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Times without orders at outlets and channels that usually have some then."""
+    return OF.order_outages(Feeds(spark, folder).orders, LEAST_MISSED_ORDERS)
+
+
+def sales_journal_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced sales entries per outlet and day, also written as one CSV per order date."""
+    orders = L.clean_order_summary(Feeds(spark, folder).raw(TB.ORDER_FEED), extra=SJ.JOURNAL_COLUMNS)
+    run = run_folder(spark, "sales_journal_daily")
+    journal = SJ.sales_journal_daily(orders).checkpoint()
+    SJ.write_sales_journal(journal, f"{run}/journal")
+    return journal
+
+
+ORDER_JOURNEY_SQL = OF.ORDER_JOURNEY_SQL
+PLATFORM_SETTLEMENT_SQL = OF.PLATFORM_SETTLEMENT_SQL
+ORDER_OUTAGES_SQL = OF.ORDER_OUTAGES_SQL.replace("$least", str(LEAST_MISSED_ORDERS))
+SALES_JOURNAL_DAILY_SQL = SJ.SALES_JOURNAL_DAILY_SQL

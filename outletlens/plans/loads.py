@@ -227,8 +227,11 @@ def attach_banner_outlet(raw: DataFrame, banner_col: str) -> DataFrame:
                  .drop("_banner_file", "_banner")
 
 
-def order_summary_parsed(raw: DataFrame) -> DataFrame:
-    """Order-summary data rows typed and labelled, before first-row deduplication."""
+def order_summary_parsed(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Order-summary data rows typed and labelled, before first-row deduplication.
+
+    ``extra`` raw columns are passed through, as exported, after the others.
+    """
     rows = attach_banner_outlet(raw, "client_order_id")
     created = TP.truncate_to_minute(
         TP.parse_timestamp(T.blank_to_null("created")))
@@ -241,18 +244,19 @@ def order_summary_parsed(raw: DataFrame) -> DataFrame:
         F.to_date(created).alias("order_date"),
         created.alias("created"),
         "outlet", "source_file", F.col("sheet_row").cast("int").alias("sheet_row"),
-        "file_modified", T.blank_to_null("customer_phone").alias("customer_phone"),
+        "file_modified", T.blank_to_null("customer_phone").alias("customer_phone"), *extra,
     )
 
 
-def clean_order_summary(raw: DataFrame) -> DataFrame:
+def clean_order_summary(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Order-summary workbooks to the orders table: one row per order number.
 
     Outlet from the banner, sales channel, minute-precision creation time and its date; then
     the first row per order number in file and sheet-row order.  Cancelled orders stay.
+    ``extra`` raw columns are passed through, as exported, after the table's columns.
     """
-    parsed = order_summary_parsed(raw)
-    return keep_first(parsed, ["order_no"], ["source_file", "sheet_row"]).select(*ORDER_COLUMNS)
+    parsed = order_summary_parsed(raw, extra)
+    return keep_first(parsed, ["order_no"], ["source_file", "sheet_row"]).select(*ORDER_COLUMNS, *extra)
 
 
 def clean_orders_of_day(raw: DataFrame, day) -> DataFrame:
@@ -322,11 +326,15 @@ def quarantine_consumption(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- stock
 
-def stock_parsed(raw: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Stock rows with outlet id, outlet name, typed stock and snapshot minute; none dropped."""
+def stock_parsed(raw: DataFrame, outlets: DataFrame, keep_zero: bool = False) -> DataFrame:
+    """Stock rows with outlet id, outlet name, typed stock and snapshot minute; none dropped.
+
+    A stock of zero counts as missing unless ``keep_zero``.
+    """
+    quantity = T.to_decimal if keep_zero else T.quantity_or_null
     rows = raw.select(
         "raw_material",
-        T.quantity_or_null(F.col("existing_stock")).alias("existing_stock"),
+        quantity(F.col("existing_stock")).alias("existing_stock"),
         TP.truncate_to_minute(F.col("file_modified")).alias("snapshot_time"),
         T.filename_outlet_id(F.col("source_file")).alias("outlet_id"),
         "source_file", F.col("row_no").cast("int").alias("row_no"), "unit",
@@ -334,14 +342,16 @@ def stock_parsed(raw: DataFrame, outlets: DataFrame) -> DataFrame:
     return outlet_lookup(rows, "outlet_id", outlets)
 
 
-def clean_stock(raw: DataFrame, outlets: DataFrame, keep_unit: bool = False) -> DataFrame:
+def clean_stock(raw: DataFrame, outlets: DataFrame, keep_unit: bool = False,
+                keep_zero: bool = False) -> DataFrame:
     """Closing-stock uploads to the stock table: one row per counted, non-zero stock line.
 
     The outlet id comes from the file name and is named from the directory ('0' when unknown
     or unreadable); '-', missing, non-numeric and zero stock rows are dropped while negative
-    counts stay; the snapshot time is the file's modification minute.
+    counts stay; the snapshot time is the file's modification minute.  ``keep_zero`` keeps
+    materials that were counted as used up.
     """
-    rows = stock_parsed(raw, outlets).where(F.col("existing_stock").isNotNull())
+    rows = stock_parsed(raw, outlets, keep_zero).where(F.col("existing_stock").isNotNull())
     cols = STOCK_COLUMNS + (["unit"] if keep_unit else [])
     return rows.select(*cols)
 
@@ -472,7 +482,8 @@ WHERE r.sheet_row >= 6
 """
 
 
-ORDER_SUMMARY_PARSED_SQL = f"""
+def order_summary_parsed_sql(extra: str = "") -> str:
+    return f"""
 SELECT NULLIF(order_no, '') AS order_no, NULLIF(client_order_id, '') AS client_order_id,
        NULLIF(order_type, '') AS order_type,
        CASE WHEN contains(NULLIF(sub_order_type, ''), 'Zomato') THEN 'Zomato'
@@ -485,10 +496,13 @@ SELECT NULLIF(order_no, '') AS order_no, NULLIF(client_order_id, '') AS client_o
        CAST(date_trunc('minute', {_sql_iso_ts("NULLIF(created, '')")}) AS DATE) AS order_date,
        date_trunc('minute', {_sql_iso_ts("NULLIF(created, '')")}) AS created,
        outlet, source_file, CAST(sheet_row AS INTEGER) AS sheet_row, file_modified,
-       NULLIF(customer_phone, '') AS customer_phone
+       NULLIF(customer_phone, '') AS customer_phone{extra}
 FROM ({_sql_banner_rows('order_export', 'client_order_id')}) rows_with_outlet
 """
 
+
+ORDER_SUMMARY_PARSED_SQL = order_summary_parsed_sql()
+
 CLEAN_ORDER_SUMMARY_SQL = f"""
 SELECT {', '.join(ORDER_COLUMNS)}
 FROM ({ORDER_SUMMARY_PARSED_SQL}) parsed
