@@ -1,10 +1,11 @@
 """A late-delivery model: will this delivery miss its slot?
 
-Logistic regression (Spark MLlib, trained on the executors) on four things known when the
-order is placed: the outlet, the hour of creation, the delivery distance and the delivery
-platform.  Outlet, hour and platform are one-hot encoded (their effects are not linear);
-distance enters in kilometres with a flag for a missing value.  The label is the status the
-delivery load derives from the slot end ('Delay' or 'Deliver on time').
+Logistic regression (Spark MLlib, trained on the executors) on what is known when the order is
+placed: the outlet, the hour of creation, the delivery platform, the distance, the order's
+value, and how often the outlet, the platform and the rider were late on earlier days.  Outlet,
+hour and platform are one-hot encoded (their effects are not linear); missing distances and
+values have a flag.  The label is the status the delivery load derives from the slot end
+('Delay' or 'Deliver on time').
 
 Rows are split by time: deliveries created before the ``train_fraction`` quantile of
 creation times train the model and the later ones measure it, so the held-out score is an
@@ -17,53 +18,80 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outletlens.functions import timeparts as TP
+from outletlens.operators.lookup import left_join_spreading_nulls
+from outletlens.session import shared_folder
 
-PREDICTION_COLUMNS = ["source_file", "row_no", "order_id", "outlet", "hour", "distance_km",
-                      "platform", "status", "split", "late_probability", "predicted_late"]
+CATEGORIES = ["outlet", "hour", "platform"]
+HISTORIES = ["outlet", "platform", "delivery_agent"]
+AMOUNTS = ["distance_km", "order_value"]
+# Earlier deliveries that the general share of late ones counts for.
+PRIOR_DELIVERIES = 20
+PRIOR_SHARE = 0.5
 
 
-def delay_features(delivery: DataFrame) -> DataFrame:
-    """Model inputs and label of each delivery row."""
-    return delivery.select(
-        "source_file", "row_no", "order_id", "status", "created_at",
+def delay_features(delivery: DataFrame, orders: DataFrame) -> DataFrame:
+    """Model inputs and label of each delivery row; an order is found by its platform id."""
+    values = orders.where("client_order_id IS NOT NULL").groupBy("client_order_id").agg(
+        (F.max("my_amount").cast("double") / 100).alias("order_value"))
+    rows = left_join_spreading_nulls(delivery, values, "order_id", "client_order_id", ["order_value"]).select(
+        "source_file", "row_no", "order_id", "status", F.to_date("created_at").alias("day"),
+        F.to_date("delivered_at").alias("done"), "delivery_agent",
         F.coalesce(F.trim("outlet"), F.lit("")).alias("outlet"),
         F.coalesce(F.hour("created_at"), F.lit(-1)).cast("string").alias("hour"),
-        (F.coalesce(F.col("distance_m").cast("double"), F.lit(0.0)) / 1000.0).alias("distance_km"),
-        F.col("distance_m").isNull().cast("double").alias("distance_missing"),
+        (F.col("distance_m").cast("double") / 1000).alias("distance_km"), "order_value",
         F.coalesce(F.col("platform"), F.lit("")).alias("platform"),
         F.when(F.col("status") == "Delay", 1.0)
          .when(F.col("status") == "Deliver on time", 0.0).alias("label"),
-        TP.gap_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "created_at")
-          .alias("_created_s"),
-    )
+        TP.gap_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "created_at").alias("created_s"))
+    for amount in AMOUNTS:
+        rows = rows.withColumn(f"no_{amount}", F.col(amount).isNull().cast("double")) \
+                   .withColumn(amount, F.coalesce(amount, F.lit(0.0)))
+    for key in HISTORIES:
+        rows = _with_late_share(rows, key)
+    return rows
+
+
+def _with_late_share(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the share of late deliveries of their ``key`` that ended before their day.
+
+    Deliveries are summed per key and day first.  Few earlier deliveries draw the share towards
+    ``PRIOR_SHARE``; rows without a key or day have exactly that.
+    """
+    ended = rows.where("label IS NOT NULL AND done IS NOT NULL").groupBy(key, F.col("done").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("late"))
+    asked = rows.select(key, "day", F.lit(0).alias("n"), F.lit(0.0).alias("late")).distinct()
+    before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = ended.unionByName(asked).where(F.col(key).isNotNull() & F.col("day").isNotNull()).groupBy(key, "day").agg(
+        F.sum("n").alias("n"), F.sum("late").alias("late"))
+    n, late = (F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("n", "late"))
+    share = (late + PRIOR_SHARE * PRIOR_DELIVERIES) / (n + PRIOR_DELIVERIES)
+    return rows.join(days.select(key, "day", share.alias(f"{key}_late")), [key, "day"], "left").fillna(
+        PRIOR_SHARE, [f"{key}_late"])
 
 
 def _pipeline(reg_param: float) -> Pipeline:
-    cats = ["outlet", "hour", "platform"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in cats],
-                            outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in cats] + ["distance_km", "distance_missing"],
-        outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                               regParam=reg_param)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
-
-
-def delivery_delay_model(delivery: DataFrame, train_fraction: float = 0.8,
+    indexed, encoded = [f"{c}_idx" for c in CATEGORIES], [f"{c}_vec" for c in CATEGORIES]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=CATEGORIES, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*encoded, *AMOUNTS, *(f"no_{a}" for a in AMOUNTS), *(f"{h}_late" for h in HISTORIES)],
+                        outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg_param)])
+
+
+def delivery_delay_model(delivery: DataFrame, orders: DataFrame, train_fraction: float = 0.8,
                          reg_param: float = 0.01) -> DataFrame:
     """Late probability and prediction for every delivery row, with its train/test split."""
-    rows = delay_features(delivery)
-    labelled = rows.where(F.col("label").isNotNull() & F.col("_created_s").isNotNull())
-    cutoff = labelled.select(F.percentile_approx("_created_s", train_fraction, 10_000)).scalar()
-    split = (F.when(F.col("label").isNull() | F.col("_created_s").isNull(), F.lit("unlabelled"))
-              .when(F.col("_created_s") < cutoff, F.lit("train"))
-              .otherwise(F.lit("test")))
+    # Training passes over the rows many times: they read this narrow copy.
+    shared_folder(delivery.sparkSession)
+    rows = delay_features(delivery, orders).checkpoint()
+    labelled = F.col("label").isNotNull() & F.col("created_s").isNotNull()
+    cutoff = rows.where(labelled).select(F.percentile_approx("created_s", train_fraction, 10_000)).first()[0]
+    split = F.when(~labelled, "unlabelled").when(F.col("created_s") < F.lit(cutoff), "train").otherwise("test")
     rows = rows.withColumn("split", split)
     model = _pipeline(reg_param).fit(rows.where(F.col("split") == "train"))
     scored = model.transform(rows)
@@ -75,11 +103,18 @@ def delivery_delay_model(delivery: DataFrame, train_fraction: float = 0.8,
 
 
 def held_out_scores(predictions: DataFrame) -> DataFrame:
-    """Accuracy of the model and of always guessing the majority class on held-out rows."""
-    test = predictions.where(F.col("split") == "test").select(
-        (F.col("status") == "Delay").alias("late"), "predicted_late")
-    return test.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg((F.col("late") == F.col("predicted_late")).cast("double")).alias("accuracy"),
-        F.greatest(F.avg(F.col("late").cast("double")),
-                   1 - F.avg(F.col("late").cast("double"))).alias("majority_accuracy"))
+    """How well the model does on held-out rows: its accuracy, that of always guessing the
+    majority class, and ``ranking``, the chance that a late delivery has a higher probability
+    than one on time (0.5 is guessing).  Probabilities count to four places.
+    """
+    late = F.col("status") == "Delay"
+    groups = predictions.where(F.col("split") == "test").groupBy(F.round("late_probability", 4).alias("p")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late"),
+        F.count_if(late == F.col("predicted_late")).alias("right"))
+    on_time = F.col("rows") - F.col("late")
+    below = F.sum(on_time).over(Window.orderBy("p")) - on_time / 2
+    rows, all_late = F.sum("rows"), F.sum("late")
+    return groups.withColumn("won", F.col("late") * below).agg(
+        rows.alias("rows"), (F.sum("right") / rows).alias("accuracy"),
+        (F.greatest(all_late, rows - all_late) / rows).alias("majority_accuracy"),
+        F.try_divide(F.sum("won"), all_late * (rows - all_late)).alias("ranking"))

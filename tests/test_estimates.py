@@ -81,7 +81,7 @@ def test_forecast_matches_brute_force(spark):
                                         "unit string, rm_qty double") \
         .withColumn("rm_qty", F.col("rm_qty").cast("decimal(18,4)"))
     ords = spark.createDataFrame(orders, "outlet string, order_date date, order_no string")
-    got = FC.material_demand_forecast(cons, ords, horizon_days=7, weeks=4).toPandas()
+    got = FC.material_demand_forecast(cons, ords, horizon_days=7, weeks=[4]).toPandas()
 
     u = pd.DataFrame(usage, columns=["outlet", "order_date", "raw_material", "unit", "rm_qty"])
     o = pd.DataFrame(orders, columns=["outlet", "order_date", "order_no"])
@@ -115,17 +115,38 @@ def test_delay_model_beats_majority_on_held_out_rows(spark):
         dist = rng.uniform(200, 9000)
         late = (dist > 5000 and outlet != "C") or rng.random() < 0.05
         rows.append((f"f{i // 100}.csv", i, str(i), outlet, start + dt.timedelta(minutes=37 * i),
-                     dist, rng.choice(["P1", "P2"]), "Delay" if late else "Deliver on time"))
+                     dist, rng.choice(["P1", "P2"]), "Delay" if late else "Deliver on time",
+                     start + dt.timedelta(minutes=37 * i + 40), rng.choice(["Rider 1", None])))
     # Odd rows: missing distance, platform, creation time and status.
-    rows += [("odd.csv", 1, "x1", "A", None, 100.0, None, "Delay"),
-             ("odd.csv", 2, "x2", None, start, None, "P1", None),
-             ("odd.csv", 3, "x3", "Z", start, 50.0, "P9", "Deliver on time")]
+    rows += [("odd.csv", 1, "x1", "A", None, 100.0, None, "Delay", None, None),
+             ("odd.csv", 2, "x2", None, start, None, "P1", None, start, None),
+             ("odd.csv", 3, "x3", "Z", start, 50.0, "P9", "Deliver on time", start, "Rider 2")]
     df = spark.createDataFrame(rows, "source_file string, row_no int, order_id string, "
                                      "outlet string, created_at timestamp_ntz, distance_m double, "
-                                     "platform string, status string") \
+                                     "platform string, status string, delivered_at timestamp_ntz, "
+                                     "delivery_agent string") \
         .withColumn("distance_m", F.col("distance_m").cast("decimal(18,4)"))
-    predictions = DM.delivery_delay_model(df)
+    orders = spark.createDataFrame([("1", 250.0), ("1", 300.0), (None, 9.0)], "client_order_id string, my_amount double")
+    predictions = DM.delivery_delay_model(df, orders)
     assert predictions.count() == len(rows)
     scores = DM.held_out_scores(predictions).first()
     assert scores["rows"] > 400
     assert scores["accuracy"] > scores["majority_accuracy"] + 0.1
+    assert scores["ranking"] > 0.8
+
+
+def test_late_share_knows_earlier_days_only(spark):
+    # Deliveries made up for the test: the second ends a day after it was placed.
+    rows = [("A", 1, 1, 1.0), ("A", 1, 2, 1.0), ("A", 2, 2, 0.0), ("A", 3, 3, None), (None, 3, 3, 1.0)]
+    df = spark.createDataFrame([(k, dt.date(2022, 1, d), dt.date(2022, 1, e), late) for k, d, e, late in rows],
+                               "outlet string, day date, done date, label double")
+    got = [(r["day"].day, round(r["outlet_late"], 6)) for r in DM._with_late_share(df, "outlet").collect()]
+    assert sorted(got) == [(1, 0.5), (1, 0.5), (2, round(11 / 21, 6)), (3, 0.5), (3, round(12 / 23, 6))]
+
+
+def test_history_length_follows_changes_and_averages_chance(spark):
+    # Weekly usage made up for the test: one outlet's doubled ten weeks ago, the other's alternates.
+    rows = [("Changed", "Onion", "kg", week, 20.0 if week < 10 else 10.0) for week in range(24)]
+    rows += [("Steady", "Onion", "kg", week, 10.0 * (week % 2)) for week in range(24)]
+    usage = spark.createDataFrame(rows, "outlet string, raw_material string, unit string, week int, rm_qty double")
+    assert {r["outlet"]: r["weeks"] for r in FC.history_lengths(usage, [1, 16], 8).collect()} == {"Changed": 1, "Steady": 16}
