@@ -9,6 +9,8 @@ raw tables (DuckDB dialect), with the job's parameters filled in.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,7 @@ FRESHNESS_MONTH = "august"
 PACKING_FRESHNESS_MONTH, PACKING_FRESHNESS_YEAR = "AUG", 2022
 TOP_K = 10
 LEAST_MISSED_ORDERS = 5
+RECALLED_DAY = dt.date(2022, 8, 6)
 LAST_ACCOUNTING_EXPORT = dt.datetime(2022, 9, 1)
 
 
@@ -78,15 +81,32 @@ def stock_load(spark: SparkSession, folder: str) -> DataFrame:
     return Feeds(spark, folder).stock
 
 
+FEED_TABLES = {"orders": TB.ORDER_FEED, "consumption": TB.CONSUMPTION_FEED, "delivery": TB.DELIVERY_FEED,
+               "packing": TB.PACKING_FEED, "stock": TB.STOCK_FEED}
+
+
 def daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """All feeds' export files loaded into one new store, and the ledger of what was loaded."""
     f = Feeds(spark, folder)
-    exports = {"orders": TB.ORDER_FEED, "consumption": TB.CONSUMPTION_FEED, "delivery": TB.DELIVERY_FEED,
-               "packing": TB.PACKING_FEED, "stock": TB.STOCK_FEED}
-    return DL.load_new_files({name: f.raw(table) for name, table in exports.items()}, f.outlets,
+    return DL.load_new_files({name: f.raw(table) for name, table in FEED_TABLES.items()}, f.outlets,
                              run_folder(spark, "daily_load"))
 
 
+def export_recall(spark: SparkSession, folder: str, files: Sequence[str] | None = None) -> DataFrame:
+    """Load all export files into a new store, take ``files`` back, and list the rows that this changes.
+
+    Without ``files``, those of all feeds that were exported on ``RECALLED_DAY`` are taken back.
+    """
+    f, store = Feeds(spark, folder), run_folder(spark, "export_recall")
+    exports = {name: f.raw(table) for name, table in FEED_TABLES.items()}
+    DL.load_new_files(exports, f.outlets, store)
+    if files is not None:
+        return DL.take_back_files(spark.createDataFrame([(name,) for name in files], "source_file string"), store)
+    of_day = [raw.where(F.to_date("file_modified") == F.lit(RECALLED_DAY)).select("source_file") for raw in exports.values()]
+    return DL.take_back_files(reduce(DataFrame.union, of_day), store)
+
+
+EXPORT_RECALL_SQL = DL.EXPORT_RECALL_SQL.replace("$day", _sql_date(RECALLED_DAY))
 DAILY_LOAD_SQL = DL.DAILY_LOAD_SQL
 DELIVERY_LOAD_SQL = L.CLEAN_DELIVERY_SQL
 PACKING_LOAD_SQL = L.CLEAN_PACKING_SQL
@@ -483,14 +503,15 @@ OUTLET_DAILY_KPIS_SQL = SC.OUTLET_DAILY_KPIS_SQL
 # ---------------------------------------------------------------- models
 
 def material_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next week's daily usage per outlet and material from the last four weeks of history."""
+    """Next week's daily usage per outlet and material from each outlet's recent history."""
     f = Feeds(spark, folder)
     return FC.material_demand_forecast(f.consumption, f.orders)
 
 
 def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     """Late-delivery probabilities from a model trained on the earlier 80% of deliveries."""
-    return DM.delivery_delay_model(Feeds(spark, folder).delivery)
+    f = Feeds(spark, folder)
+    return DM.delivery_delay_model(f.delivery, f.orders)
 
 
 def stock_days_of_cover(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from outletlens.plans import daily_load as DL
 from outletlens.plans import loads as L
 from outletlens.plans.corrections import composite_item_corrections
-from outletlens.plans.dishes import dishes_ordered_together, recipe_differences
+from outletlens.plans.dishes import dish_portions_left, dishes_ordered_together, recipe_differences
 from outletlens.plans.kitchen_peaks import kitchen_peak_load_daily
+from outletlens.plans.order_follow_up import order_journey, order_outages, platform_settlement
 from outletlens.plans.order_history import order_versions
+from outletlens.plans.sales_journal import sales_journal_daily
 from outletlens.plans.stock_variance import stock_variance_daily
 from outletlens.sources import tables as TB
 from outletlens.streaming import storage as ST
@@ -177,3 +179,101 @@ def test_daily_load_over_runs_equals_the_loads(spark, sf_dir, scratch_dir):
         DL.load_new_files({"packing": packing.where(F.crc32("source_file") % 2 == part)}, outlets, store)
     assert rows_of(tuple(r) for r in DL.loaded_table(spark, store, "packing").collect()) == rows_of(
         tuple(r) for r in L.clean_packing(packing, outlets).collect())
+
+
+def test_files_are_taken_back(spark, scratch_dir):
+    orders, used, _ = exports(spark)
+    outlets = spark.createDataFrame([(1, "Hill")], "outlet_id int, outlet_name string")
+    store = os.path.join(scratch_dir, "store")
+    feeds = {"orders": orders, "consumption": used}
+
+    def state():
+        return [rows_of(tuple(r) for r in df.collect()) for df in (
+            DL.loaded_table(spark, store, "orders"), DL.loaded_table(spark, store, "consumption"), DL.load_new_files(feeds, outlets, store))]
+
+    def take_back(*names):
+        files = spark.createDataFrame([(n,) for n in names], "source_file string")
+        return sorted(tuple(r) for r in DL.take_back_files(files, store).collect())
+
+    DL.load_new_files(feeds, outlets, store)
+    everything = state()
+    before = ST.published(spark, store)
+    assert take_back("never loaded") == [] and ST.published(spark, store) == before
+    # Order 1 of file 'a' hid that of file 'b'.
+    assert take_back("a", "u") == [("consumption", "u", 6, "removed"), ("consumption", "u", 7, "removed"),
+                                   ("orders", "a", 6, "removed"), ("orders", "b", 6, "restored")]
+    assert take_back("a") == []
+    assert DL.loaded_table(spark, store, "consumption").count() == 0
+    assert rows_of(tuple(r) for r in DL.loaded_table(spark, store, "orders").collect()) == rows_of(
+        tuple(r) for r in L.clean_order_summary(orders.where("source_file = 'b'")).collect())
+    assert rows_of(tuple(r) for r in DL.load_new_files({"orders": orders.where("source_file = 'b'")}, outlets, store).collect()) == [
+        ("orders", "b", 2, 2)]
+    DL.load_new_files(feeds, outlets, store)
+    assert state() == everything
+
+
+def test_order_journey(spark):
+    orders = table(spark, "order_no string, client_order_id string, outlet string, channel string, order_date date, status string, "
+                          "created timestamp_ntz", [(n, c, "Hill", "Zomato", day(1).date(), "Success", day(1, 10)) for n, c in
+                                                    (("1", "x"), ("2", "x"), ("3", None), (None, None))])
+    packing = table(spark, "order_id string, accepted_time timestamp_ntz, mark_ready_time timestamp_ntz",
+                    [("1", day(1, 10), day(1, 10, 20)), ("3", day(1, 11), day(1, 10)), (None, day(1), day(2))])
+    rides = table(spark, "order_id string, status string, dispatched_at timestamp_ntz, delivered_at timestamp_ntz",
+                  [("x", "Delay", day(1, 10, 40), day(2, 10, 50))])
+    assert sorted((r["order_no"] or "", r["delivery_status"], r["kitchen_s"], r["handover_s"], r["ride_s"], r["total_s"],
+                   r["slowest_stage"]) for r in order_journey(orders, packing, rides).collect()) == [
+        ("", None, None, None, None, None, None), ("1", "Delay", 1200, 1200, 87000, 89400, "ride"),
+        ("2", "Delay", None, None, 87000, 89400, None), ("3", None, -3600, None, None, None, None)]
+    soon = rides.withColumn("delivered_at", F.expr("dispatched_at + interval 20 minutes"))
+    assert order_journey(orders, packing, soon).where("order_no = '1'").first()["slowest_stage"] == "kitchen"
+
+
+def test_platform_settlement(spark):
+    orders = table(spark, "order_no string, client_order_id string, order_type string, status string, order_date date, grand_total string", [
+        ("1", "x", "Delivery", "Success", day(2).date(), "10.50"), ("2", "x", "Pick Up", "Success", day(1).date(), "2"),
+        ("3", "x", "Delivery", "Cancelled", day(1).date(), "99"), ("4", "y", "Delivery", "Success", day(3).date(), "oops"),
+        ("5", "z", "Pick Up", "Success", day(3).date(), "7"), (None, "w", "Delivery", "Success", day(3).date(), "7")])
+    rides = table(spark, "order_id string, platform string, created_at timestamp_ntz, cancelled_at timestamp_ntz, total decimal(18,4)", [
+        ("x", "P", day(5), None, Decimal("12.5")), ("v", "P", None, day(5), Decimal(8))])
+    assert sorted((r["id"], r["platform"], r["day"] and r["day"].day, r["billed"], r["charged"], r["difference"], r["outcome"])
+                  for r in platform_settlement(orders, rides).collect()) == [
+        ("v", "P", None, 0, 0, 0, "no order"), ("x", "P", 5, Decimal("12.5"), Decimal("12.5"), 0, "agrees"),
+        ("y", None, 3, 0, 0, 0, "no delivery")]
+
+
+def test_order_outages(spark):
+    # Two orders at noon and one at one o'clock every day, but none on the last day but one.
+    times = [day(n, h) for n in range(1, 31) if n != 29 for h in (12, 12, 13)]
+    orders = table(spark, "outlet string, channel string, created timestamp_ntz",
+                   [("Hill ", "Zomato", t) for t in times] + [("Hill", "Zomato", None), ("Bay", "Swiggy", day(30, 14))])
+    # The same span held three orders in each of the four weeks before, but in the last of them only from the 1st on.
+    assert [tuple(r) for r in order_outages(orders, least=3).collect()] == [("Hill", "Zomato", day(28, 13), day(30, 12), 3.0)]
+    assert order_outages(orders, least=3.1).count() == 0
+
+
+def test_sales_journal(spark):
+    orders = table(spark, "outlet string, order_date date, status string, my_amount decimal(18,4), total_discount decimal(18,4), "
+                          "delivery_charge decimal(18,4), container_charge decimal(18,4), total_tax string, round_off string, "
+                          "grand_total string, payment_type string", [
+        ("Hill ", day(1).date(), "Success", Decimal(100), Decimal(10), None, Decimal(5), "4.75", "0.25", "100", " Cash "),
+        ("Hill", day(1).date(), "Success", Decimal(20), None, None, None, "", "-0.4", "20", ""),
+        ("Hill", day(1).date(), "Cancelled", Decimal(50), None, None, None, None, None, "50", "Card")])
+    assert {r["account"]: r["amount"] for r in sales_journal_daily(orders).collect()} == {
+        "Sales": 120, "Discount": -10, "Delivery charge": 0, "Container charge": 5, "GST": Decimal("4.75"),
+        "Rounding": Decimal("-0.15"), "Paid Cash": -100, "Paid unknown": -20, "Difference": Decimal("0.4")}
+
+
+def test_portions_left(spark):
+    units = table(spark, UNITS, [("Onion", "kg", 1000), ("Onion", "g", 1), ("Egg", "pcs", 1), ("Rice", "g", 1)])
+    usage = table(spark, "outlet string, item_name string, item_qty decimal(18,4), raw_material string, rm_qty decimal(18,4), unit string",
+                  [(o, d, Decimal(n), m, Decimal(q), u) for o, d, n, m, q, u in (
+                      ("Hill", "Dal", 2, "Onion", 200, "g"), ("Bay", "Dal", 1, "Egg", 2, "pcs"), ("Bay", "Dal", 1, "Salt", 1, "pinch"),
+                      ("Hill ", "Rice", 1, "Rice", 50, "g"), ("Hill", "Tea", 1, None, 1, "g"))])
+    stock = table(spark, "outlet string, snapshot_time timestamp_ntz, raw_material string, unit string, existing_stock decimal(18,4)",
+                  [(o, t, m, u, Decimal(q)) for o, t, m, u, q in (
+                      ("Hill", day(1), "Onion", "kg", 99), ("Hill", day(2), "Onion", "kg", 1), ("Hill", day(2), "Onion", "g", 50),
+                      ("Hill", day(2), "Egg", "pcs", 5), ("Hill", day(2), "Rice", "g", -5), ("0", day(2), "Egg", "pcs", 5))])
+    # 1050 g of onions give 10.5 portions, five eggs 2.5; nothing tells how much salt is left.
+    assert sorted((r["outlet"], r["item_name"], r["portions"], r["limited_by"], r["unjudged"])
+                  for r in dish_portions_left(stock, usage, units).collect()) == [
+        ("Hill", "Dal", 2.5, "Egg", 1), ("Hill", "Rice", 0.0, "Rice", 0), ("Hill", "Tea", None, None, 0)]
