@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outletlens.functions import timeparts as TP
@@ -33,6 +33,11 @@ PRIOR_DELIVERIES = 20
 PRIOR_SHARE = 0.5
 
 
+def _name(column: str) -> Column:
+    """A trimmed name; the encoder takes no empty ones, so missing names are 'unknown'."""
+    return F.coalesce(F.nullif(F.trim(column), F.lit("")), F.lit("unknown")).alias(column)
+
+
 def delay_features(delivery: DataFrame, orders: DataFrame) -> DataFrame:
     """Model inputs and label of each delivery row; an order is found by its platform id."""
     values = orders.where("client_order_id IS NOT NULL").groupBy("client_order_id").agg(
@@ -40,10 +45,10 @@ def delay_features(delivery: DataFrame, orders: DataFrame) -> DataFrame:
     rows = left_join_spreading_nulls(delivery, values, "order_id", "client_order_id", ["order_value"]).select(
         "source_file", "row_no", "order_id", "status", F.to_date("created_at").alias("day"),
         F.to_date("delivered_at").alias("done"), "delivery_agent",
-        F.coalesce(F.trim("outlet"), F.lit("")).alias("outlet"),
+        _name("outlet"),
         F.coalesce(F.hour("created_at"), F.lit(-1)).cast("string").alias("hour"),
         (F.col("distance_m").cast("double") / 1000).alias("distance_km"), "order_value",
-        F.coalesce(F.col("platform"), F.lit("")).alias("platform"),
+        _name("platform"),
         F.when(F.col("status") == "Delay", 1.0)
          .when(F.col("status") == "Deliver on time", 0.0).alias("label"),
         TP.gap_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "created_at").alias("created_s"))

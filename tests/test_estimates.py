@@ -117,8 +117,9 @@ def test_delay_model_beats_majority_on_held_out_rows(spark):
         rows.append((f"f{i // 100}.csv", i, str(i), outlet, start + dt.timedelta(minutes=37 * i),
                      dist, rng.choice(["P1", "P2"]), "Delay" if late else "Deliver on time",
                      start + dt.timedelta(minutes=37 * i + 40), rng.choice(["Rider 1", None])))
-    # Odd rows: missing distance, platform, creation time and status.
-    rows += [("odd.csv", 1, "x1", "A", None, 100.0, None, "Delay", None, None),
+    # Odd rows: missing distance, platform, outlet, creation time and status.
+    rows += [("odd.csv", 0, "x0", " ", start, None, None, "Delay", start, ""),
+             ("odd.csv", 1, "x1", "A", None, 100.0, None, "Delay", None, None),
              ("odd.csv", 2, "x2", None, start, None, "P1", None, start, None),
              ("odd.csv", 3, "x3", "Z", start, 50.0, "P9", "Deliver on time", start, "Rider 2")]
     df = spark.createDataFrame(rows, "source_file string, row_no int, order_id string, "
