@@ -7,6 +7,7 @@ import random
 import pytest
 
 from outletlens.llm.contamination import find_contamination
+from outletlens.llm.jobs import personal_data
 from outletlens.llm.line_dedup import drop_repeated_lines
 from outletlens.llm.line_quality import judge_quality, repeated_words
 from outletlens.llm.mixing import mix_sources
@@ -177,6 +178,14 @@ def test_mix_meets_its_targets(spark):
     assert max(r.copies for r in rows) <= 3
 
 
+def test_personal_data_counts_by_kind(spark, scratch_dir):
+    # Addresses and numbers made up for the test.
+    texts = {1: "a@x.org b@y.org c@z.org 10.0.0.1", 2: "+1 (582) 555-6677", 3: None, 4: "10.0.0.1 10.0.0.2, 4111 1111 1111 1111"}
+    documents(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data(spark, scratch_dir).collect()}
+    assert found == {1: (3, 1, 0, 0), 2: (0, 0, 0, 1), 3: (0, 0, 0, 0), 4: (0, 2, 1, 0)}
+
+
 def test_personal_data_spans(spark):
     # Addresses and numbers made up for the test.
     text = "é a.b@x.example.org_c@y.org 10.0.0.255 10.0.0.256, 4111 1111 1111 1111, +1 (582) 555-6677, 12"
