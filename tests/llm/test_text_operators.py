@@ -6,13 +6,14 @@ import random
 
 import pytest
 
+from outletlens.llm import perplexity
 from outletlens.llm.contamination import find_contamination
 from outletlens.llm.jobs import personal_data
 from outletlens.llm.line_dedup import drop_repeated_lines
 from outletlens.llm.line_quality import judge_quality, repeated_words
 from outletlens.llm.mixing import mix_sources
 from outletlens.llm.near_dedup import near_duplicates
-from outletlens.llm.perplexity import judge_perplexity
+from outletlens.llm.perplexity import count_sequences, judge_perplexity
 from outletlens.llm.privacy import find_personal_data
 from outletlens.llm.secret_scan import find_secrets
 from outletlens.llm.toxicity import score_toxicity
@@ -192,3 +193,12 @@ def test_personal_data_spans(spark):
     [row] = find_personal_data(documents(spark, {1: text})).collect()
     assert [(s.kind, text[s.start:s.end]) for s in row.base] == [
         (0, "a.b@x.example.org"), (0, "_c@y.org"), (1, "10.0.0.255"), (2, "4111 1111 1111 1111"), (3, "+1 (582) 555-6677")]
+
+
+def test_perplexity_learns_from_every_trusted_text_it_may(spark, monkeypatch):
+    docs = spark.range(50_000).selectExpr("id as doc_id", "concat('text ', id) as text", "'en' as lang")
+    trusted = docs.where("doc_id % 10 != 0").select("doc_id")
+    learned = []
+    monkeypatch.setattr(perplexity, "count_sequences", lambda texts: learned.append(texts.select("doc_id").collect()) or count_sequences(texts))
+    judge_perplexity(docs, trusted)
+    assert sorted(learned[0]) == sorted(trusted.where("xxhash64(doc_id) % 2 != 0").collect())
