@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from outletlens.functions import text as T
 from outletlens.functions import timeparts as TP
+from outletlens.plans import loads as L
 
 BASE = dt.datetime(2022, 8, 5, 12, 0, 0)
 
@@ -158,3 +160,19 @@ def test_export_formats_and_parts(spark):
                   TP.date_from_parts(2022, 8, 5), TP.date_from_parts(2022, 2, 30)).first()
     assert tuple(r) == ("08/05/2022 09:07", "050822", dt.datetime(2022, 8, 5, 22, 8),
                         dt.date(2022, 8, 5), None)
+
+
+def test_delivery_cells_are_typed_in_a_method_that_the_jvm_compiles(spark, capsys):
+    cells = ", ".join(f"{c} string" for c in [*L.RAW_DELIVERY_COLUMNS, "source_file"])
+    raw = spark.createDataFrame([], f"{cells}, row_no int")
+    L.delivery_parsed(raw).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_second_60_is_the_next_minute(spark):
+    texts = [("2022-08-31 23:59:60", "31 aug 2022 23:59:60"), ("2022-08-31 23:59:61", "31 Aug 2022 23:59:61"),
+             ("2022-08-31 24:00:00", "31 ugS 2022 10:00:00"), ("2022-02-30 10:00:00", "0 Feb 2022 10:00:00")]
+    read = spark.createDataFrame(texts, "iso string, named string").select(
+        TP.parse_timestamp("iso"), TP.parse_timestamp("named", TP.DAY_MONTH_NAME_TIMESTAMP)).collect()
+    assert [tuple(r) for r in read] == [(dt.datetime(2022, 9, 1),) * 2] + [(None, None)] * 3
