@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import random
+import tempfile
+import time
 
 import pytest
 
 from outletlens.llm import perplexity
 from outletlens.llm.contamination import find_contamination
+from outletlens.llm.corpus import stored
 from outletlens.llm.jobs import personal_data
 from outletlens.llm.line_dedup import drop_repeated_lines
 from outletlens.llm.line_quality import judge_quality, repeated_words
@@ -141,6 +146,32 @@ def test_near_copies_meet_among_many_lines_of_one_template(spark):
     assert found == {i for i in texts if i >= 5000}
 
 
+def test_near_copies_of_lines_that_repeat_two_words(spark):
+    texts = {i: " ".join(["over", "again"] * 30 + words(i, 4)) for i in range(3)}
+    texts |= {i + 3: " ".join(["new"] + ["over", "again"] * 28 + words(i + 10, 9)) for i in range(3)}
+    texts |= {i + 10: t.replace("again", "other", 1) for i, t in texts.items()}
+    line, label = {i: t.split() for i, t in texts.items()}, {i: i for i in texts}
+    for _ in texts:
+        for a in texts:
+            for b in texts:
+                if word_edits(line[a], line[b]) <= max(len(line[a]), len(line[b])) // 10:
+                    label[a] = label[b] = min(label[a], label[b])
+    found = {r.doc_id for r in drop_repeated_lines(documents(spark, texts)).collect() if r.removed_lines}
+    assert found == {i for i in texts if label[i] != i}
+
+
+def test_stored_rows_leave_no_shuffled_files(spark):
+    folder = spark.conf.get("spark.local.dir", os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir()))
+    shuffled = lambda: set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data"))
+    before = shuffled()
+    assert len(stored(spark.range(1000).repartition(3, "id")).collect()) == 1000
+    # Spark removes them shortly after.
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
 def test_very_long_lines_that_differ_in_one_word(spark):
     line = words(1, 17_000)
     texts = {1: " ".join(line), 2: " ".join(line[:-5] + ["other"] + line[-4:])}
