composite_item_corrections: join deliveries before usage rows

Symptom: composite_item_corrections shuffled 3.8 times as much as it read.
Evidence: On 0.10 GB of exports 402 MB were shuffled. The usage rows, many per order, were shuffled once to join their orders and again, once for each state of the order, to join the deliveries.
Fix: Orders join their deliveries first and get the item name there; usage rows then join the labelled orders, so they are shuffled for one join only. Both states of an order now meet in one task before quantities are added up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 649 -> 546 s, shuffle 3.96 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 575 -> 721 MB; at 6 GB of input CPU 2277 -> 1856 s, shuffle 24.27 -> 13.32 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 508 -> 654 MB; with hot keys, at 1 GB of input CPU 590 -> 539 s, shuffle 3.96 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 575 -> 721 MB.

@@ -25,7 +25,8 @@ def composite_item_corrections(orders: DataFrame, consumption: DataFrame, delive
 
     Both states come from one pass over each feed.  An order's first row may differ between
     them, so the first of all its rows and the first of those present at the cutoff are taken
-    together; usage and deliveries then join the states they belong to.
+    together; deliveries and usage then join the states they belong to.  An order has many usage
+    rows, so it gets its payment modes first and the usage rows are shuffled for one join only.
     """
     present = F.col("file_modified") <= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     states = F.when(present, F.array(F.lit(ISSUED), F.lit(CURRENT))).otherwise(F.array(F.lit(CURRENT)))
@@ -41,19 +42,20 @@ def composite_item_corrections(orders: DataFrame, consumption: DataFrame, delive
 
     picked = kept.select("order_no", "state", in_state("order.client_order_id").alias("delivery_key"),
                          "order.order_date", "order.channel")
-    used = L.clean_consumption(consumption, extra=("file_modified",)).select(
-        "order_no", F.col("outlet").alias("usage_outlet"), "raw_material", "rm_qty", present.alias("present"))
-    joined = picked.join(used, "order_no").where(F.col("present") | (F.col("state") == CURRENT))
     paid = L.clean_delivery(delivery, extra=("file_modified",)).select(
         "order_id", "payment_mode", F.explode(states).alias("state")).select(
-        in_state("order_id").alias("delivery_key"), "payment_mode")
-    joined = left_join_spreading_nulls(joined, paid.withColumnRenamed("delivery_key", "_paid_key"), "delivery_key",
-                                       "_paid_key", ["payment_mode"])
+        in_state("order_id").alias("_paid_key"), "payment_mode")
+    labelled = left_join_spreading_nulls(picked, paid, "delivery_key", "_paid_key", ["payment_mode"]).select(
+        "order_no", "state", R.composite_item_name().alias("composite_item_name"))
+
+    used = L.clean_consumption(consumption, extra=("file_modified",)).select(
+        "order_no", F.col("outlet").alias("usage_outlet"), "raw_material", "rm_qty", present.alias("present"))
+    joined = labelled.join(used, "order_no").where(F.col("present") | (F.col("state") == CURRENT))
 
     def total(state: str):
         return F.coalesce(F.sum(F.when(F.col("state") == state, F.col("rm_qty"))), F.lit(0)).cast(QUANTITY)
 
-    sums = joined.groupBy(R.composite_item_name().alias("composite_item_name"), F.col("raw_material").alias("mapped_items"),
+    sums = joined.groupBy("composite_item_name", F.col("raw_material").alias("mapped_items"),
                           F.trim("usage_outlet").alias("outlet")).agg(
         total(ISSUED).alias("issued_quantity"), total(CURRENT).alias("current_quantity"))
     return sums.where("issued_quantity != current_quantity").withColumn(

@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import inspect
 import io
+import re
 
 import pytest
 
@@ -63,3 +64,15 @@ def test_projection_is_pruned(spark, sf_dir):
     text = plan_text(jobs.delivery_punctuality_daily(spark, sf_dir))
     read_schema = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
     assert "customer_name" not in read_schema and "cancel_reason" not in read_schema
+
+
+@pytest.mark.parametrize("name", ["composite_item_corrections"])
+def test_usage_rows_are_shuffled_for_one_join_only(spark, sf_dir, name):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(getattr(jobs, name)(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffles = re.findall(r"^\(\d+\) Exchange\nInput.*", text, re.MULTILINE)
+    assert len(shuffles) >= 4 and sum("rm_qty#" in s for s in shuffles) == 1

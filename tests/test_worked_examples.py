@@ -142,6 +142,24 @@ def test_corrections_after_the_accounting_export(spark):
     assert composite_item_corrections(*exports(spark), day(7)).count() == 0
 
 
+def test_corrections_with_missing_ids_and_repeated_deliveries(spark):
+    orders, used, _ = exports(spark)
+    late = {"source_file": "late", "sheet_row": 6, "file_modified": day(6)}
+    orders = orders.unionByName(raw(spark, L.RAW_ORDER_COLUMNS, "sheet_row", [
+        {**late, "order_no": "3", "created": "2022-08-01 10:00:00"}, {**late, "client_order_id": "x2", "created": "2022-08-01 10:00:00"}]))
+    used = used.unionByName(raw(spark, L.RAW_CONSUMPTION_COLUMNS, "sheet_row", [
+        {**late, "order_no": "3", "rm_qty": "5"}, {**late, "rm_qty": "9"}]))
+    paid = raw(spark, L.RAW_DELIVERY_COLUMNS, "row_no", [
+        {"source_file": "d", "row_no": 2, "file_modified": at, "order_id": order_id, "payment_mode": "cash"}
+        for at, order_id in [(day(1), "x2"), (day(2), "x2"), (day(6), "x2"), (day(1), None), (day(6), None)]])
+    prefix = "010822 Food item - "
+    # Order 2 counts once for each of its delivery rows; order 3 has no platform id and so no delivery.
+    assert sorted((r["composite_item_name"], r["issued_quantity"], r["current_quantity"])
+                  for r in composite_item_corrections(orders, used, paid, day(5)).collect()) == [
+        (prefix + "Autiler_online", 0, 5), (prefix + "Swiggy_cash", 8, 12)]
+    assert composite_item_corrections(orders, used.limit(0), paid, day(5)).count() == 0
+
+
 def test_daily_load_takes_each_file_once(spark, scratch_dir, monkeypatch):
     orders, used, _ = exports(spark)
     outlets = spark.createDataFrame([(1, "Hill")], "outlet_id int, outlet_name string")
