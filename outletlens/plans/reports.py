composite_item_backfill: join deliveries before usage rows

Symptom: composite_item_backfill shuffled 3.5 times as much as it read.
Evidence: On 0.10 GB of exports 364 MB were written to shuffles and 471 MB read. The usage rows, many per order, were shuffled to join their orders and once more, with the order's columns, to join the deliveries.
Fix: Orders join their deliveries first, and usage rows then join the result by order number, so they are shuffled for one join only. The report of one day keeps its order of joins, as its few orders are broadcast to the usage rows.
Effect: at 1 GB of input CPU 568 -> 627 s, shuffle 3.25 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 608 -> 679 MB; at 6 GB of input CPU 1895 -> 1678 s, shuffle 18.95 -> 13.25 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 371 -> 612 MB; with hot keys, at 1 GB of input CPU 557 -> 586 s, shuffle 3.25 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 608 -> 679 MB.

@@ -50,14 +50,23 @@ COMPOSITE_ITEM_COLUMNS = (["composite_item_name"] + [n for n, _ in COMPOSITE_ITE
 DEFAULT_PAYMENT_LABEL = "online"
 
 
-def _composite_usage(orders: DataFrame, consumption: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Material usage per consumption outlet, payment mode, date, material and channel."""
+def _composite_usage(orders: DataFrame, consumption: DataFrame, delivery: DataFrame,
+                     broadcast_orders: bool = False) -> DataFrame:
+    """Material usage per consumption outlet, payment mode, date, material and channel.
+
+    An order has many usage rows, so orders get their payment modes first and the usage rows
+    are shuffled for one join only.  ``broadcast_orders`` says that the orders are few and
+    broadcast: they then join the usage rows first, which stay where they lie.
+    """
     o = orders.select("order_no", "client_order_id", "order_date", "channel")
     c = consumption.select("order_no", F.col("outlet").alias("_usage_outlet"),
                            "raw_material", "rm_qty")
-    joined = o.join(c, "order_no", "inner")
     d = delivery.select("order_id", "payment_mode")
-    joined = left_join_spreading_nulls(joined, d, "client_order_id", "order_id", ["payment_mode"])
+
+    def paid(rows: DataFrame) -> DataFrame:
+        return left_join_spreading_nulls(rows, d, "client_order_id", "order_id", ["payment_mode"])
+
+    joined = paid(o.join(c, "order_no")) if broadcast_orders else paid(o).join(c, "order_no")
     return (joined.groupBy("_usage_outlet", "payment_mode", "order_date", "raw_material", "channel")
                   .agg(F.sum("rm_qty").alias("mapped_quantity")))
 
@@ -97,7 +106,7 @@ def composite_item_report(orders: DataFrame, consumption: DataFrame, delivery: D
     ids = broadcast_if_small(todays.where(F.col("client_order_id").isNotNull())
                              .select(F.col("client_order_id").alias("_day_id")).distinct())
     deliveries = delivery.join(ids, delivery["order_id"] == ids["_day_id"], "left_semi")
-    usage = _composite_usage(todays, consumption, deliveries)
+    usage = _composite_usage(todays, consumption, deliveries, broadcast_orders=True)
     return (_composite_template(usage)
             .orderBy(F.col("mapped_items").asc_nulls_last())
             .select(*COMPOSITE_ITEM_COLUMNS))

@@ -66,7 +66,7 @@ def test_projection_is_pruned(spark, sf_dir):
     assert "customer_name" not in read_schema and "cancel_reason" not in read_schema
 
 
-@pytest.mark.parametrize("name", ["composite_item_corrections"])
+@pytest.mark.parametrize("name", ["composite_item_backfill", "composite_item_corrections"])
 def test_usage_rows_are_shuffled_for_one_join_only(spark, sf_dir, name):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -83,6 +83,21 @@ def test_backfill_writes_one_folder_per_date(spark, scratch_dir):
         ["order_date=2022-08-05", "order_date=2022-08-06"]
 
 
+def test_backfill_with_missing_ids_and_repeated_deliveries(spark):
+    orders = _orders(spark, [("1", "C1", DAY, "Zomato"), ("2", None, DAY, "Zomato"), ("3", None, DAY, "Zomato"),
+                             (None, "C1", DAY, "Zomato"), ("4", "C4", None, "Zomato"), ("5", "C5", DAY, "Zomato")])
+    usage = _usage(spark, [("1", "Vashi", "Onion", 1.0), ("1", "Vashi", "Onion", 2.0), ("1", "Vashi", None, 4.0),
+                           ("2", "Vashi", "Onion", 8.0), ("3", "Vashi", "Onion", None), (None, "Vashi", "Onion", 16.0),
+                           ("4", "Vashi", "Onion", 32.0), ("6", "Vashi", "Onion", 64.0)])
+    deliveries = _deliveries(spark, [("C1", "cash"), ("C1", "cash"), ("C1", None), (None, "card"), ("C4", "card")])
+    rows = R.composite_item_backfill(orders, usage, deliveries).collect()
+    # Order 1 counts once for each of its three delivery rows, orders 2 and 3 have none.
+    name = "050822 Food item - Zomato_"
+    assert [r["mapped_items"] for r in rows] == ["Onion", "Onion", None, None]
+    assert sorted((r["composite_item_name"], r["mapped_items"] or "", float(r["mapped_quantity"])) for r in rows) == [
+        (name + "cash", "", 8.0), (name + "cash", "Onion", 6.0), (name + "online", "", 4.0), (name + "online", "Onion", 11.0)]
+
+
 def test_backfill_files_equal_the_daily_reports(spark, scratch_dir):
     days = [DAY, DAY + dt.timedelta(days=1)]
     orders = _orders(spark, [(str(i), f"C{i}", days[i % 2], "Zomato") for i in range(40)])
