kitchen_peak_load_daily: count each kitchen's day after one shuffle

Symptom: kitchen_peak_load_daily shuffled about ten times as much as it read.
Evidence: The kitchen feed was read, parsed and shuffled twice, once for order starts and once for order ends, and the resulting changes were then shuffled three more times. On the 0.01 GB feed 56 MB were written to shuffles and 65 MB read.
Fix: Starts and ends come from one pass and are shuffled once, by kitchen and day. Each day is reduced to one row before the orders still open at its midnight are added from the days before.
Effect: at 1 GB of input CPU 365 -> 222 s, shuffle 0.57 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.06 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 84 MB; at 6 GB of input CPU 1150 -> 575 s, shuffle 3.34 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.34 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 314 -> 212 s, shuffle 0.57 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.06 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 84 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outletlens.plans import loads as L
@@ -16,32 +16,42 @@ def kitchen_peak_load_daily(packing: DataFrame) -> DataFrame:
     or before acceptance are left out.  An order that runs past midnight counts on every day it
     touches.  Only days with an order in the kitchen have a row.
 
-    Orders become +1 and -1 events.  The orders open at each midnight follow from daily sums
-    and enter the next day as one event, so no window is longer than a kitchen's day.
+    Orders become +1 and -1 changes, which are shuffled once, by kitchen and day.  Each day is
+    first counted from zero at its midnight and reduced to one row; the orders that were open at
+    that midnight follow from the sums of the days before and are added to its peak.  So a
+    window holds one kitchen's changes of a day, or its days, but never all its changes.
     """
-    orders = packing.where("mark_ready_time > accepted_time")
     kitchen = ["restaurant_id", "outlet"]
+    orders = packing.where("mark_ready_time > accepted_time")
 
-    def at(time: str, change: int) -> DataFrame:
-        return orders.select(*kitchen, F.col(time).alias("at"), F.lit(change).cast("long").alias("change"))
+    def change(time: str, by: int) -> Column:
+        return F.struct(F.col(time).alias("at"), F.lit(by).cast("long").alias("change"))
 
-    def total(events: DataFrame, *keys) -> DataFrame:
-        return events.groupBy(*kitchen, *keys).agg(F.sum("change").alias("change"))
+    def moment(open_orders: Column, at: Column) -> Column:
+        """Sorts by the number of open orders, greatest first, then by time."""
+        return F.struct((-open_orders).alias("open"), at.alias("at"))
+
+    changes = orders.select(*kitchen, F.inline(F.array(change("accepted_time", 1), change("mark_ready_time", -1)))) \
+                    .withColumn("day", F.to_date("at"))
+    # The running sum takes all changes of one moment together.
+    so_far = Window.partitionBy(*kitchen, "day").orderBy("at")
+    days = changes.withColumn("open", F.sum("change").over(so_far)).groupBy(*kitchen, "day").agg(
+        F.sum("change").alias("change"), F.min("at").alias("first_at"),
+        F.min(moment(F.col("open"), F.col("at"))).alias("best"))
 
-    events = total(at("accepted_time", 1).unionByName(at("mark_ready_time", -1)), "at")
     by_day = Window.partitionBy(*kitchen).orderBy("day")
-    daily = total(events, F.to_date("at").alias("day")).select(
-        *kitchen, "day", F.sum("change").over(by_day).alias("change"), F.lead("day").over(by_day).alias("next"))
-    # While orders are open there is a later event: the one that ends them.
-    midnights = daily.where("change > 0").select(*kitchen, F.explode(F.sequence(F.date_add("day", 1), "next").cast(
-        "array<timestamp_ntz>")).alias("at"), "change")
-
-    day = F.to_date("at")
-    so_far = Window.partitionBy(*kitchen, day).orderBy("at")
-    running = total(events.unionByName(midnights), "at").select(
-        *kitchen, day.alias("day"), "at", F.sum("change").over(so_far).alias("open"))
-    best = running.groupBy(*kitchen, "day").agg(F.min(F.struct((-F.col("open")).alias("open"), "at")).alias("best"))
-    return best.where("best.open < 0").select(
+    days = days.withColumns({"left_open": F.sum("change").over(by_day), "next_day": F.lead("day").over(by_day)})
+    midnight, at_midnight = F.col("day").cast("timestamp_ntz"), F.col("left_open") - F.col("change")
+    later = moment(at_midnight - F.col("best")["open"], F.col("best")["at"])
+    # A change at midnight itself already counts in the number then open.
+    best = F.when(F.col("first_at") > midnight, F.least(later, moment(at_midnight, midnight))).otherwise(later)
+
+    # Orders left open stay so until the next change, which comes: it is the one that ends them.
+    until_next = F.when(F.col("left_open") > 0, F.sequence("day", F.date_sub("next_day", 1))).otherwise(F.array("day"))
+    touched = days.select(*kitchen, F.col("day").alias("changed"), best.alias("best"), "left_open",
+                          F.explode(until_next).alias("day"))
+    best = F.when(F.col("day") == F.col("changed"), F.col("best")).otherwise(moment(F.col("left_open"), midnight))
+    return touched.withColumn("best", best).where("best.open < 0").select(
         "restaurant_id", "day", "outlet", (-F.col("best")["open"]).alias("peak"), F.col("best")["at"].alias("peak_at"))
 
 

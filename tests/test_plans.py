@@ -76,3 +76,10 @@ def test_usage_rows_are_shuffled_for_one_join_only(spark, sf_dir, name):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     shuffles = re.findall(r"^\(\d+\) Exchange\nInput.*", text, re.MULTILINE)
     assert len(shuffles) >= 4 and sum("rm_qty#" in s for s in shuffles) == 1
+
+
+def test_kitchen_peaks_read_and_shuffle_the_orders_once(spark, sf_dir):
+    text = plan_text(jobs.kitchen_peak_load_daily(spark, sf_dir))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.MULTILINE)) == 2  # the feed and the outlets
+    # The first-row rule, the changes by kitchen and day, and one row per day.
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE)) == 3

@@ -71,6 +71,20 @@ def test_kitchen_peaks_run_past_midnight(spark):
                      (90, 1, 1, day(1, 10)), (91, 1, 1, day(1, 10))]
 
 
+def test_kitchen_peaks_at_midnight_and_without_a_kitchen(spark):
+    rows = [(1, "Hill", day(1, 22), day(2)), (1, "Hill", day(1, 23), day(2, 5)), (1, "Hill", day(2), day(2, 1)),  # one for one at midnight
+            (1, "Hill", day(2, 3), day(2, 4)), (1, "Hill", day(2, 3), day(2, 4)),
+            (2, "Bay", day(1, 23), day(2, 1)), (2, "Bay", day(2, 1), day(2, 2)),    # as many at 01:00 as at midnight
+            (3, "Bay", day(1, 9), day(1, 10)), (3, "Bay", day(1, 9), day(1, 10)),   # the same row twice
+            (3, "Bay", day(1, 23), day(2)), (3, "Bay", day(2, 8), None), (3, "Bay", None, day(2, 8)),
+            (None, "0", day(1, 9), day(1, 11)), (None, "0", day(1, 10), day(1, 12)), (4, None, day(1, 9), day(3))]
+    packing = table(spark, "restaurant_id int, outlet string, accepted_time timestamp_ntz, mark_ready_time timestamp_ntz", rows)
+    found = {(r["restaurant_id"], r["day"].day): (r["outlet"], r["peak"], r["peak_at"]) for r in kitchen_peak_load_daily(packing).collect()}
+    assert found == {(1, 1): ("Hill", 2, day(1, 23)), (1, 2): ("Hill", 3, day(2, 3)), (2, 1): ("Bay", 1, day(1, 23)), (2, 2): ("Bay", 1, day(2)),
+                     (3, 1): ("Bay", 2, day(1, 9)), (None, 1): ("0", 2, day(1, 10)), (4, 1): (None, 1, day(1, 9)), (4, 2): (None, 1, day(2))}
+    assert kitchen_peak_load_daily(packing.limit(0)).count() == 0
+
+
 def test_order_versions(spark):
     one, two = Decimal(1), Decimal(2)
     rows = [("7", one, None, None, None, "Success", day(1), "a", 6), ("7", one, None, None, None, "Success", day(2), "b", 6),
